@@ -70,3 +70,22 @@ def in_years(ts, first_year: int, last_year: int | None = None) -> Column:
 def before_date(ts, day: dt.date) -> Column:
     """``ts`` is earlier than midnight starting ``day``."""
     return _col(ts) < F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+
+
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def epoch_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp (no time zone involved)."""
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), _col(ts))
+
+
+def epoch_day(ts) -> Column:
+    """Days from 1970-01-01 to the timestamp's date."""
+    return F.datediff(F.to_date(_col(ts)), F.lit(EPOCH.date()))
+
+
+def month_index(ts) -> Column:
+    """Months since January of year 0; consecutive calendar months differ by 1."""
+    c = _col(ts)
+    return F.year(c) * 12 + F.month(c) - 1

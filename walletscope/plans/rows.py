@@ -24,6 +24,11 @@ BILLING = "Billing"
 UTILITIES = ["Electricity", "Internet", "Water"]
 
 
+def is_payment() -> Column:
+    """The scenario's transaction type is exactly Payment."""
+    return F.col("transaction_type") == PAYMENT
+
+
 def is_success() -> Column:
     return F.col("status_id") == SUCCESS_STATUS
 
