@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from walletscope.plans import reports
+from walletscope.plans import customers, reports, trends
 
 JOBS = {
     **reports.REPORTS,
     "top_transaction_types_as_written": reports.top_transaction_types_as_written,
     "rfm_segment_summary_as_written": reports.rfm_segment_summary_as_written,
+    **trends.TRENDS,
+    **customers.CUSTOMERS,
 }
 
 # Jobs whose rows come in a defined total order.
@@ -18,4 +20,12 @@ ORDERED = {
     "rfm_segment_summary", "rfm_segment_summary_as_written", "billing_monthly_trend",
     "billing_subcategory_trend", "billing_subcategory_pivot", "billing_subcategory_share",
     "utility_customer_index",
+    "transaction_amount_histogram", "payment_channel_share", "status_breakdown_monthly",
+    "month_over_month_growth", "year_over_year_growth", "moving_average_7d",
+    "failure_rate_by_scenario", "promotion_uptake_monthly", "discount_summary_by_category",
+    "hourly_weekday_heatmap", "weekly_type_trend", "daily_transaction_counts",
+    "category_spend_index", "monthly_cumulative_spend", "platform_monthly_pivot",
+    "dau_mau_stickiness", "rolling_30d_active_users", "active_day_distribution",
+    "top_spenders", "first_payment_scenario", "inter_payment_gap_distribution",
+    "monthly_cohort_retention", "new_vs_returning_monthly",
 }
