@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from walletscope.plans import customers, reports, trends
+from walletscope.plans import customers, quality, reports, suite, trends
 
 JOBS = {
     **reports.REPORTS,
@@ -10,6 +10,8 @@ JOBS = {
     "rfm_segment_summary_as_written": reports.rfm_segment_summary_as_written,
     **trends.TRENDS,
     **customers.CUSTOMERS,
+    **quality.QUALITY,
+    "report_suite": suite.report_suite,
 }
 
 # Jobs whose rows come in a defined total order.
@@ -27,5 +29,5 @@ ORDERED = {
     "category_spend_index", "monthly_cumulative_spend", "platform_monthly_pivot",
     "dau_mau_stickiness", "rolling_30d_active_users", "active_day_distribution",
     "top_spenders", "first_payment_scenario", "inter_payment_gap_distribution",
-    "monthly_cohort_retention", "new_vs_returning_monthly",
+    "monthly_cohort_retention", "new_vs_returning_monthly", "orphan_scenario_report",
 }
