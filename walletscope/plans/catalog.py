@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from walletscope.plans import customers, quality, reports, suite, trends
+from walletscope.streaming.jobs import STREAMS
 
 JOBS = {
     **reports.REPORTS,
@@ -12,6 +13,7 @@ JOBS = {
     **customers.CUSTOMERS,
     **quality.QUALITY,
     "report_suite": suite.report_suite,
+    **STREAMS,
 }
 
 # Jobs whose rows come in a defined total order.
