@@ -7,7 +7,6 @@ Readers pass the folder that holds ``<table>.parquet`` files (or directories).
 from __future__ import annotations
 
 import functools
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -69,10 +68,11 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet with a declared schema, failing on a missing column or type change.
 
-    Only the file footers are consulted for the check; no data is read.
+    The table is opened once: its stored schema (from the file footers, no data
+    read) is checked against the declaration and the declared columns are selected.
     """
-    stored = spark.read.parquet(path).schema
-    stored_types = {f.name: f.dataType for f in stored.fields}
+    stored_df = spark.read.parquet(path)
+    stored_types = {f.name: f.dataType for f in stored_df.schema.fields}
     problems = []
     for f in schema.fields:
         if f.name not in stored_types:
@@ -82,25 +82,56 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
                             f"declared {f.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-    return spark.read.schema(schema).parquet(path)
+    return stored_df.select(*schema.names)
+
+
+# Attribute name -> (table name, declared schema).
+TABLE_ATTRIBUTES = {
+    "fact_2019": (FACT_TABLES[2019], FACT_SCHEMA),
+    "fact_2020": (FACT_TABLES[2020], FACT_SCHEMA),
+    "scenario": ("dim_scenario", SCENARIO_SCHEMA),
+    "payment_channel": ("dim_payment_channel", PAYMENT_CHANNEL_SCHEMA),
+    "platform": ("dim_platform", PLATFORM_SCHEMA),
+    "status": ("dim_status", STATUS_SCHEMA),
+}
 
 
-@dataclass
 class WalletTables:
-    """The six tables of one wallet data set, as lazy DataFrames."""
+    """The six tables of one wallet data set, as lazy DataFrames.
+
+    Pass DataFrames directly, or a ``source`` folder (with ``spark``) from which
+    each table is opened the first time a job uses it, so a job lists and checks
+    only the tables it reads.
+    """
 
-    fact_2019: DataFrame
-    fact_2020: DataFrame
-    scenario: DataFrame
-    payment_channel: DataFrame
-    platform: DataFrame
-    status: DataFrame
-    source: str | None = None
-    _checked: dict = field(default_factory=dict, repr=False)
+    def __init__(self, fact_2019: DataFrame | None = None, fact_2020: DataFrame | None = None,
+                 scenario: DataFrame | None = None, payment_channel: DataFrame | None = None,
+                 platform: DataFrame | None = None, status: DataFrame | None = None,
+                 source: str | None = None, spark: SparkSession | None = None):
+        given = dict(fact_2019=fact_2019, fact_2020=fact_2020, scenario=scenario,
+                     payment_channel=payment_channel, platform=platform, status=status)
+        self._frames = {k: v for k, v in given.items() if v is not None}
+        self._checked: dict[str, DataFrame] = {}
+        self.source = source
+        self._spark = spark
+        if source is None and len(self._frames) < len(TABLE_ATTRIBUTES):
+            missing = sorted(set(TABLE_ATTRIBUTES) - set(self._frames))
+            raise ValueError(f"tables missing and no source folder: {missing}")
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLE_ATTRIBUTES:
+            raise AttributeError(name)
+        frames = self.__dict__["_frames"]
+        if name not in frames:
+            table, schema = TABLE_ATTRIBUTES[name]
+            frames[name] = read_declared(self.spark, table_path(self.source, table), schema)
+        return frames[name]
 
     @property
     def spark(self) -> SparkSession:
-        return self.fact_2019.sparkSession
+        if self._spark is None:
+            self._spark = next(iter(self._frames.values())).sparkSession
+        return self._spark
 
     def fact(self, year: int) -> DataFrame:
         return {2019: self.fact_2019, 2020: self.fact_2020}[year]
@@ -117,22 +148,15 @@ class WalletTables:
         from walletscope.operators.combine import checked_broadcast
 
         if name not in self._checked:
-            dims = {"dim_scenario": self.scenario, "dim_payment_channel": self.payment_channel,
-                    "dim_platform": self.platform, "dim_status": self.status}
-            self._checked[name] = checked_broadcast(dims[name])
+            attribute = {table: attr for attr, (table, _) in TABLE_ATTRIBUTES.items()}[name]
+            self._checked[name] = checked_broadcast(getattr(self, attribute))
         return self._checked[name]
 
 
 def load_wallet_tables(spark: SparkSession, tables_dir: str) -> WalletTables:
-    """Load the wallet tables from ``<tables_dir>/<name>.parquet`` with declared schemas."""
-    facts = {year: read_declared(spark, table_path(tables_dir, name), FACT_SCHEMA)
-             for year, name in FACT_TABLES.items()}
-    dims = {name: read_declared(spark, table_path(tables_dir, name), schema)
-            for name, schema in DIMENSION_SCHEMAS.items()}
-    return WalletTables(
-        fact_2019=facts[2019], fact_2020=facts[2020],
-        scenario=dims["dim_scenario"], payment_channel=dims["dim_payment_channel"],
-        platform=dims["dim_platform"], status=dims["dim_status"], source=tables_dir)
+    """The wallet tables under ``<tables_dir>/<name>.parquet``, each opened on first use
+    with its declared schema."""
+    return WalletTables(source=tables_dir, spark=spark)
 
 
 def wallet_query(fn):
