@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from walletscope.plans import customers, quality, reports, suite, trends
+from walletscope.plans import (
+    customers, estimates, forecasts, quality, reports, samples, suite, trends)
 from walletscope.streaming.jobs import STREAMS
 
 JOBS = {
@@ -14,6 +15,9 @@ JOBS = {
     **quality.QUALITY,
     "report_suite": suite.report_suite,
     **STREAMS,
+    **estimates.ESTIMATES,
+    **forecasts.FORECASTS,
+    **samples.SAMPLES,
 }
 
 # Jobs whose rows come in a defined total order.
