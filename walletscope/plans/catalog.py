@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from walletscope.plans import (
-    customers, estimates, forecasts, quality, reports, samples, suite, trends)
+    customers, estimates, forecasts, models, quality, reports, samples, suite, trends)
 from walletscope.streaming.jobs import STREAMS
 
 JOBS = {
@@ -18,6 +18,7 @@ JOBS = {
     **estimates.ESTIMATES,
     **forecasts.FORECASTS,
     **samples.SAMPLES,
+    **models.MODELS,
 }
 
 # Jobs whose rows come in a defined total order.
