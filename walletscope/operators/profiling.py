@@ -30,17 +30,41 @@ def top_k(df: DataFrame, k: int, order_by: Sequence[Column]) -> DataFrame:
 def entity_profile(df: DataFrame, entity: str | Sequence[str],
                    counts: Mapping[str, str] = (), distincts: Mapping[str, str] = (),
                    sums: Mapping[str, str] = (), mins: Mapping[str, str] = (),
-                   maxs: Mapping[str, str] = ()) -> DataFrame:
+                   maxs: Mapping[str, str] = (), grain: Sequence[str] = ()) -> DataFrame:
     """One row per entity: row counts, distinct counts, sums, minimums and maximums.
 
     Each mapping goes from output name to input column. Counts ignore NULL.
+
+    ``grain`` names finer columns (holding every distinct-counted column) at which
+    the rows are first pre-aggregated: counts, sums, minimums and maximums are
+    partial there and combined per entity, and the distinct counts then run over
+    one row per (entity, grain) instead of expanding every input row once per
+    distinct column.
     """
     keys = [entity] if isinstance(entity, str) else list(entity)
-    aggs = ([F.count(c).alias(n) for n, c in dict(counts).items()]
-            + [F.count_distinct(c).alias(n) for n, c in dict(distincts).items()]
-            + [F.sum(c).alias(n) for n, c in dict(sums).items()]
-            + [F.min(c).alias(n) for n, c in dict(mins).items()]
-            + [F.max(c).alias(n) for n, c in dict(maxs).items()])
+    counts, distincts, sums = dict(counts), dict(distincts), dict(sums)
+    mins, maxs = dict(mins), dict(maxs)
+    if grain:
+        fine = list(grain)
+        missing = set(distincts.values()) - set(fine)
+        if missing:
+            raise ValueError(f"grain must hold the distinct-counted columns {sorted(missing)}")
+        partial = df.groupBy(*keys, *fine).agg(
+            *[F.count(c).alias(f"_n_{n}") for n, c in counts.items()],
+            *[F.sum(c).alias(f"_s_{n}") for n, c in sums.items()],
+            *[F.min(c).alias(f"_lo_{n}") for n, c in mins.items()],
+            *[F.max(c).alias(f"_hi_{n}") for n, c in maxs.items()])
+        outer = ([F.coalesce(F.sum(f"_n_{n}"), F.lit(0)).alias(n) for n in counts]
+                 + [F.count_distinct(c).alias(n) for n, c in distincts.items()]
+                 + [F.sum(f"_s_{n}").alias(n) for n in sums]
+                 + [F.min(f"_lo_{n}").alias(n) for n in mins]
+                 + [F.max(f"_hi_{n}").alias(n) for n in maxs])
+        return partial.groupBy(*keys).agg(*outer)
+    aggs = ([F.count(c).alias(n) for n, c in counts.items()]
+            + [F.count_distinct(c).alias(n) for n, c in distincts.items()]
+            + [F.sum(c).alias(n) for n, c in sums.items()]
+            + [F.min(c).alias(n) for n, c in mins.items()]
+            + [F.max(c).alias(n) for n, c in maxs.items()])
     return df.groupBy(*keys).agg(*aggs)
 
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletscope.operators.combine import checked_broadcast
+
 # Relative standard error of the distinct-count sketches.
 DISTINCT_RSD = 0.01
 # Groups whose sketched distinct count is below this are counted exactly.
@@ -37,13 +39,13 @@ def distinct_counts(df: DataFrame, by: Sequence[str], column: str, output: str,
     a large relative error for a group of a handful of values. Groups the sketch
     puts below ``exact_below`` are therefore counted exactly in a second pass
     that shuffles only the rows of those groups (deduplicated map-side). The
-    group table is small (one row per group), so it is broadcast.
+    group table has one row per group; it is broadcast once its size is checked.
     """
     sketched = df.groupBy(*by).agg(approx_distinct(column, rsd).alias("_approx"))
     sketched = sketched.checkpoint(eager=True)
     small = sketched.where(F.col("_approx") < exact_below).select(*by)
     cond = [df[c].eqNullSafe(small[c]) for c in by]
-    exact = (df.join(F.broadcast(small), cond, "left_semi")
+    exact = (df.join(checked_broadcast(small), cond, "left_semi")
              .groupBy(*by).agg(F.count_distinct(column).alias("_exact")))
     cond = [sketched[c].eqNullSafe(exact[c]) for c in by]
     return (sketched.join(exact, cond, "left")

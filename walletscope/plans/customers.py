@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from walletscope.functions.arithmetic import ratio
 from walletscope.functions.calendar import epoch_day, epoch_micros, month_diff, month_start
 from walletscope.operators.cohorts import cohort_retention, entity_months
+from walletscope.operators.profiling import entity_profile
 from walletscope.operators.ranking import exact_percent_rank
 from walletscope.operators.sequences import (
     bursts_within, consecutive_transitions, top_k_per_group)
@@ -46,13 +47,11 @@ def _known_customers(tables: WalletTables, distinct: bool = True) -> DataFrame:
 def payer_profile_table(tables: WalletTables) -> DataFrame:
     """One profile row per paying customer of 2019-2020 (NULL customer a group)."""
     rows = _payments(tables, known_customer=False)
-    return rows.groupBy("customer_id").agg(
-        F.count("transaction_id").alias("num_trans"),
-        F.count_distinct("scenario_id").alias("num_scen"),
-        F.count_distinct("category").alias("num_category"),
-        F.sum("charged_amount").alias("total_amount"),
-        F.min("transaction_time").alias("first_time"),
-        F.max("transaction_time").alias("last_time"))
+    return entity_profile(
+        rows, "customer_id", counts={"num_trans": "transaction_id"},
+        distincts={"num_scen": "scenario_id", "num_category": "category"},
+        sums={"total_amount": "charged_amount"}, mins={"first_time": "transaction_time"},
+        maxs={"last_time": "transaction_time"}, grain=["scenario_id", "category"])
 
 
 def write_customer_table(df: DataFrame, path: str, buckets: int = 64) -> DataFrame:

@@ -90,7 +90,7 @@ def payer_profiles_2019(tables: WalletTables) -> DataFrame:
         payments_2019(tables, ["category"]), "customer_id",
         counts={"num_trans": "transaction_id"},
         distincts={"num_scen": "scenario_id", "num_category": "category"},
-        sums={"total_amount": "charged_amount"})
+        sums={"total_amount": "charged_amount"}, grain=["scenario_id", "category"])
 
 
 @wallet_query
