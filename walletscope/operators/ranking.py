@@ -17,6 +17,7 @@ should checkpoint an expensive input first.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -55,13 +56,14 @@ def _less_than_ranged(vc: DataFrame, cuts: Sequence[float]) -> DataFrame:
             .drop("_b", "_off"))
 
 
-def exact_percent_rank(df: DataFrame, value: str, output: str, descending: bool = False,
-                       ranges: int = DEFAULT_RANGES,
-                       small_domain_limit: int = SMALL_DOMAIN_LIMIT) -> DataFrame:
-    """Add ``output`` = (rank - 1) / (n - 1) of ``value`` over all rows, 0 when n = 1.
+def ordered_values(df: DataFrame, value: str, ranges: int = DEFAULT_RANGES,
+                   small_domain_limit: int = SMALL_DOMAIN_LIMIT) -> tuple[DataFrame, int, int]:
+    """The distinct non-NULL values of ``value`` with their place in the sorted column.
 
-    Equal values share the lowest rank. NULL is the lowest value: first when
-    ascending, last when descending. Runs one small eager job for statistics.
+    Returns ``(values, nonnull, nulls)``: ``values`` has one row per distinct
+    value with ``_v`` (the value), ``_cnt`` (rows holding it) and ``_less``
+    (non-NULL rows with a smaller value); the counts are of non-NULL and NULL
+    rows. Runs one small eager job for the statistics.
     """
     vc = _value_counts(df, value)
     stats = vc.agg(
@@ -70,13 +72,24 @@ def exact_percent_rank(df: DataFrame, value: str, output: str, descending: bool
         F.count("_v").alias("distinct"),
         F.percentile_approx("_v", [i / ranges for i in range(1, ranges)], 10_000).alias("cuts"),
     ).collect()[0]
-    nonnull, nulls = stats["nonnull"] or 0, stats["nulls"] or 0
-    n = nonnull + nulls
     values = vc.where(F.col("_v").isNotNull())
     if stats["distinct"] <= small_domain_limit:
         ranked = F.broadcast(_less_than_small(values))
     else:
         ranked = _less_than_ranged(values, stats["cuts"] or [])
+    return ranked, stats["nonnull"] or 0, stats["nulls"] or 0
+
+
+def exact_percent_rank(df: DataFrame, value: str, output: str, descending: bool = False,
+                       ranges: int = DEFAULT_RANGES,
+                       small_domain_limit: int = SMALL_DOMAIN_LIMIT) -> DataFrame:
+    """Add ``output`` = (rank - 1) / (n - 1) of ``value`` over all rows, 0 when n = 1.
+
+    Equal values share the lowest rank. NULL is the lowest value: first when
+    ascending, last when descending. Runs one small eager job for statistics.
+    """
+    ranked, nonnull, nulls = ordered_values(df, value, ranges, small_domain_limit)
+    n = nonnull + nulls
     if descending:
         before = F.lit(nonnull) - F.col("_less") - F.col("_cnt")
         null_before = F.lit(nonnull)
@@ -90,6 +103,39 @@ def exact_percent_rank(df: DataFrame, value: str, output: str, descending: bool
     return joined.withColumn(output, pct).drop("_rv", "_before")
 
 
+def concentration(df: DataFrame, value: str, top_fractions: Sequence[float],
+                  share_names: Sequence[str], ranges: int = DEFAULT_RANGES,
+                  small_domain_limit: int = SMALL_DOMAIN_LIMIT) -> DataFrame:
+    """One row: how concentrated the non-NULL ``value`` column is.
+
+    Columns: ``num_entities``, ``total_value``, one share per fraction p (the
+    part of the total held by the ceil(p * n) largest values) and ``gini``.
+    With values sorted ascending, the Gini coefficient is
+    2 * sum(i * x_i) / (n * sum(x)) - (n + 1) / n. Equal values fill consecutive
+    positions, so both sums come from the table of distinct values and their
+    counts of smaller values; no global sort of the rows is needed.
+    """
+    ranked, n, _ = ordered_values(df, value, ranges, small_domain_limit)
+    v, c, less = F.col("_v"), F.col("_cnt"), F.col("_less")
+    greater = F.lit(n) - less - c
+    tops = []
+    for fraction, name in zip(top_fractions, share_names):
+        k = F.lit(int(math.ceil(fraction * n)))
+        copies = F.least(F.greatest(k - greater, F.lit(0)), c)
+        tops.append(F.sum(v * copies).alias(f"_top_{name}"))
+    positions = c.cast("double") * less + c.cast("double") * (c + 1) / 2
+    sums = ranked.agg(F.sum(v * c).alias("total_value"),
+                      F.sum(v.cast("double") * positions).alias("_weighted"), *tops)
+    total = F.col("total_value")
+    nonzero = (F.lit(n) > 0) & (total != 0)
+    shares = [F.when(nonzero, F.col(f"_top_{name}") / total).alias(name) for name in share_names]
+    gini = F.when(nonzero, F.lit(2.0) * F.col("_weighted") / (F.lit(float(n)) * total)
+                  - F.lit((n + 1) / n if n else 0.0))
+    return sums.select(F.lit(n).cast("long").alias("num_entities"),
+                       F.coalesce(total, F.lit(0)).alias("total_value"), *shares,
+                       gini.alias("gini"))
+
+
 def tier(rank_column: str, cuts: Sequence[float] = (0.25, 0.5, 0.75)) -> F.Column:
     """Tier 1 for a rank up to the first cut, 2 up to the second, ... (upper bounds inclusive)."""
     r = F.col(rank_column)

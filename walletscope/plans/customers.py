@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletscope.functions.arithmetic import ratio
-from walletscope.functions.calendar import epoch_day, epoch_micros, month_diff, month_start
+from walletscope.functions.calendar import (
+    epoch_day, epoch_micros, in_years, month_diff, month_start)
 from walletscope.operators.cohorts import cohort_retention, entity_months
-from walletscope.operators.profiling import entity_profile
-from walletscope.operators.ranking import exact_percent_rank
+from walletscope.operators.profiling import band_index, band_label, entity_profile
+from walletscope.operators.ranking import concentration, exact_percent_rank
 from walletscope.operators.sequences import (
     bursts_within, consecutive_transitions, top_k_per_group)
 from walletscope.plans.reports import (
@@ -288,6 +289,71 @@ def inter_payment_gap_distribution(tables: WalletTables) -> DataFrame:
             .orderBy("gap_days"))
 
 
+# Top fractions of customers whose share of spend is reported, with their column names.
+CONCENTRATION_TOP = {"top_1pct_share": 0.01, "top_10pct_share": 0.10, "top_20pct_share": 0.20}
+
+
+@wallet_query
+def spend_concentration(tables: WalletTables, years=(2019, 2020)) -> DataFrame:
+    """Per year: how much of the successful payment amount the biggest payers hold.
+
+    Customers are the known customers with a non-NULL yearly payment amount. The
+    shares are those of the ceil(p * n) largest yearly amounts; ``gini`` is the
+    Gini coefficient of the yearly amounts (0 when all are equal).
+    """
+    rows = _payments(tables, labels=())
+    results = []
+    for year in years:
+        spend = (rows.where(F.year("transaction_time") == year)
+                 .groupBy("customer_id").agg(F.sum("charged_amount").alias("spend"))
+                 .where(F.col("spend").isNotNull()).checkpoint())
+        one = concentration(spend, "spend", list(CONCENTRATION_TOP.values()),
+                            list(CONCENTRATION_TOP))
+        results.append(one.select(F.lit(year).alias("year"), "*"))
+    out = results[0]
+    for other in results[1:]:
+        out = out.unionByName(other)
+    return out.withColumnRenamed("num_entities", "num_customers").withColumnRenamed(
+        "total_value", "total_amount").orderBy("year")
+
+
+# Bands of days between a customer's first and second successful payment
+# (upper bounds inclusive), and the label of customers who never paid again.
+SECOND_PAYMENT_BOUNDS = [0, 7, 30, 90, 365]
+SECOND_PAYMENT_LABELS = ["same day", "1-7", "8-30", "31-90", "91-365", "over 365"]
+NO_SECOND_PAYMENT = "none"
+
+
+@wallet_query
+def time_to_second_payment(tables: WalletTables) -> DataFrame:
+    """Per first-payment month: customers by days until their second successful payment.
+
+    Over the distinct successful payments of 2019-2020. A second payment on the
+    first day counts as the same day. Each customer's ordered days are at most
+    the days of the calendar, so the per-customer window stays small even for a
+    customer holding a large share of the rows.
+    """
+    days = (_payments(tables, labels=()).where(in_years("transaction_time", 2019, 2020))
+            .groupBy("customer_id", epoch_day("transaction_time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy("customer_id").orderBy("day")
+    firsts = (days.withColumn("_next", F.lead("day").over(w))
+              .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1))
+    gap = F.when(F.col("_n") >= 2, F.lit(0)).otherwise(F.col("_next") - F.col("day"))
+    band = F.when(gap.isNull(), F.lit(len(SECOND_PAYMENT_LABELS))).otherwise(
+        band_index(gap, SECOND_PAYMENT_BOUNDS))
+    labels = [*SECOND_PAYMENT_LABELS, NO_SECOND_PAYMENT]
+    first_month = F.trunc(F.date_from_unix_date(F.col("day").cast("int")), "month")
+    counts = (firsts.groupBy(first_month.alias("first_month"), band.alias("_band"))
+              .agg(F.count(F.lit(1)).alias("num_customers")))
+    cohort = F.sum("num_customers").over(Window.partitionBy("first_month"))
+    return (counts.withColumn("cohort_customers", cohort)
+            .withColumn("share", ratio("num_customers", "cohort_customers"))
+            .withColumn("days_band", band_label(F.col("_band"), labels))
+            .orderBy("first_month", "_band")
+            .select("first_month", "days_band", "num_customers", "cohort_customers", "share"))
+
+
 @wallet_query
 def category_pair_cooccurrence(tables: WalletTables) -> DataFrame:
     """For each pair of payment categories, the 2019 customers who paid in both.
@@ -373,4 +439,6 @@ CUSTOMERS = {
     "category_transitions": category_transitions,
     "monthly_cohort_retention": monthly_cohort_retention,
     "new_vs_returning_monthly": new_vs_returning_monthly,
+    "spend_concentration": spend_concentration,
+    "time_to_second_payment": time_to_second_payment,
 }
