@@ -1,4 +1,4 @@
-"""Spend concentration against a brute-force sort, and the new customer jobs on odd tables."""
+"""Spend concentration against a brute-force sort, and newer customer jobs on odd tables."""
 
 import math
 
@@ -54,7 +54,8 @@ def test_concentration_matches_sorted_values(spark, case, small_domain_limit):
         assert math.isclose(row.gini, gini, rel_tol=1e-9, abs_tol=1e-9)
 
 
-@pytest.mark.parametrize("name", ["spend_concentration", "time_to_second_payment"])
+@pytest.mark.parametrize("name", ["spend_concentration", "time_to_second_payment",
+                                  "weekly_cohort_retention"])
 def test_new_customer_jobs_on_odd_tables(spark, data_root, name):
     tables_dir = str(data_root / "odd")
     expected = duckdb_frame(oracle_queries()[name], tables_dir)

@@ -1,4 +1,4 @@
-"""Monthly acquisition cohorts and their retention."""
+"""Monthly and weekly acquisition cohorts and their retention."""
 
 from __future__ import annotations
 
@@ -10,33 +10,53 @@ from pyspark.sql import functions as F
 from walletscope.functions.calendar import month_diff, month_start
 
 
-def entity_months(df: DataFrame, entity: str, time: str) -> DataFrame:
-    """Distinct (entity, month start) pairs of non-NULL entities.
+def _period_start(time: str, grain: str) -> F.Column:
+    if grain == "month":
+        return month_start(time)
+    if grain == "week":
+        return F.to_date(F.date_trunc("week", F.col(time)))
+    raise ValueError(f"grain must be 'month' or 'week', not {grain!r}")
+
+
+def _age(start: str, end: str, grain: str) -> F.Column:
+    if grain == "month":
+        return month_diff(start, end)
+    return F.floor(F.datediff(F.col(end), F.col(start)) / 7).cast("int")
+
 
-    Reducing to this grain first keeps the later per-entity window small even
-    for an entity that makes a large share of all rows.
+def entity_periods(df: DataFrame, entity: str, time: str, grain: str = "month") -> DataFrame:
+    """Distinct (entity, period start) pairs of non-NULL entities, as ``activity_<grain>``.
+
+    Weeks start on Monday. Reducing to this grain first keeps the later
+    per-entity window small (bounded by the calendar) even for an entity that
+    makes a large share of all rows.
     """
     return (df.where(F.col(entity).isNotNull())
-            .select(entity, month_start(time).alias("activity_month"))
+            .select(entity, _period_start(time, grain).alias(f"activity_{grain}"))
             .distinct())
 
 
-def cohort_retention(df: DataFrame, entity: str, time: str) -> DataFrame:
-    """Retention per (cohort_month, age) in long form.
+def entity_months(df: DataFrame, entity: str, time: str) -> DataFrame:
+    """Distinct (entity, month start) pairs of non-NULL entities."""
+    return entity_periods(df, entity, time, "month")
+
+
+def cohort_retention(df: DataFrame, entity: str, time: str, grain: str = "month") -> DataFrame:
+    """Retention per (cohort period, age) in long form.
 
-    An entity's cohort is the month of its first row in ``df``; age counts month
-    boundaries crossed. Entities may skip months and return. Columns:
-    cohort_month, age, active_customers, cohort_size, retention_rate.
+    An entity's cohort is the ``grain`` (month or Monday week) of its first row
+    in ``df``; age counts periods since then. Entities may skip periods and
+    return. Columns: cohort_<grain>, age, active_customers, cohort_size,
+    retention_rate.
     """
-    em = entity_months(df, entity, time)
-    with_cohort = em.withColumn(
-        "cohort_month", F.min("activity_month").over(Window.partitionBy(entity)))
+    activity, cohort = f"activity_{grain}", f"cohort_{grain}"
+    em = entity_periods(df, entity, time, grain)
+    with_cohort = em.withColumn(cohort, F.min(activity).over(Window.partitionBy(entity)))
     counts = (with_cohort
-              .groupBy("cohort_month",
-                       month_diff("cohort_month", "activity_month").alias("age"))
+              .groupBy(cohort, _age(cohort, activity, grain).alias("age"))
               .agg(F.count(entity).alias("active_customers")))
     size = F.max(F.when(F.col("age") == 0, F.col("active_customers"))).over(
-        Window.partitionBy("cohort_month"))
+        Window.partitionBy(cohort))
     return (counts.withColumn("cohort_size", size)
             .withColumn("retention_rate",
                         F.col("active_customers").cast("double") / F.col("cohort_size")))

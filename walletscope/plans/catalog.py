@@ -37,5 +37,5 @@ ORDERED = {
     "dau_mau_stickiness", "rolling_30d_active_users", "active_day_distribution",
     "top_spenders", "first_payment_scenario", "inter_payment_gap_distribution",
     "monthly_cohort_retention", "new_vs_returning_monthly", "orphan_scenario_report",
-    "spend_concentration", "time_to_second_payment",
+    "spend_concentration", "time_to_second_payment", "weekly_cohort_retention",
 }

@@ -399,6 +399,20 @@ def monthly_cohort_retention(tables: WalletTables) -> DataFrame:
             .orderBy("cohort_month", "age"))
 
 
+@wallet_query
+def weekly_cohort_retention(tables: WalletTables) -> DataFrame:
+    """Retention of weekly cohorts (Monday weeks) of paying customers over 2019-2020, long form.
+
+    A customer's cohort is the week of their first successful payment of the
+    period; age is whole weeks since that week.
+    """
+    rows = _payments(tables, labels=()).where(in_years("transaction_time", 2019, 2020))
+    return (cohort_retention(rows, "customer_id", "transaction_time", grain="week")
+            .select("cohort_week", F.col("age").cast("int").alias("age"), "active_customers",
+                    "cohort_size", "retention_rate")
+            .orderBy("cohort_week", "age"))
+
+
 @wallet_query
 def new_vs_returning_monthly(tables: WalletTables) -> DataFrame:
     """Active customers per month split into first-time and returning."""
@@ -441,4 +455,5 @@ CUSTOMERS = {
     "new_vs_returning_monthly": new_vs_returning_monthly,
     "spend_concentration": spend_concentration,
     "time_to_second_payment": time_to_second_payment,
+    "weekly_cohort_retention": weekly_cohort_retention,
 }
