@@ -413,6 +413,42 @@ def weekly_cohort_retention(tables: WalletTables) -> DataFrame:
             .orderBy("cohort_week", "age"))
 
 
+@wallet_query
+def platform_switching(tables: WalletTables) -> DataFrame:
+    """Customers whose main device platform changed from one calendar month to the next.
+
+    A customer's main platform in a month is the one with most of their
+    successful payments that month (the smaller platform id on a tie); months
+    with only a NULL platform are skipped. For every pair of consecutive
+    calendar months in which the customer paid, a change of main platform is
+    counted under its (from, to) pair. Per-customer rows are one per active
+    month, so the window stays small for any customer.
+    """
+    rows = (_payments(tables, labels=()).where(in_years("transaction_time", 2019, 2020))
+            .where(F.col("platform_id").isNotNull()))
+    per_platform = rows.groupBy("customer_id", month_start("transaction_time").alias("month"),
+                                "platform_id").agg(F.count(F.lit(1)).alias("_n"))
+    main = per_platform.groupBy("customer_id", "month").agg(
+        F.max_by("platform_id", F.struct(F.col("_n"), -F.col("platform_id"))).alias("platform_id"))
+    w = Window.partitionBy("customer_id").orderBy("month")
+    moves = (main.withColumn("_next_month", F.lead("month").over(w))
+             .withColumn("to_platform_id", F.lead("platform_id").over(w))
+             .where((F.col("_next_month") == F.add_months("month", 1))
+                    & (F.col("to_platform_id") != F.col("platform_id"))))
+    counts = moves.groupBy(F.col("platform_id").alias("from_platform_id"), "to_platform_id").agg(
+        F.count(F.lit(1)).alias("num_switches"),
+        F.count_distinct("customer_id").alias("num_customers"))
+    names = tables.small("dim_platform")
+    frm = names.select(F.col("platform_id").alias("from_platform_id"),
+                       F.col("payment_platform").alias("from_platform"))
+    to = names.select(F.col("platform_id").alias("to_platform_id"),
+                      F.col("payment_platform").alias("to_platform"))
+    return (counts.join(frm, "from_platform_id", "left").join(to, "to_platform_id", "left")
+            .select("from_platform_id", "from_platform", "to_platform_id", "to_platform",
+                    "num_switches", "num_customers")
+            .orderBy("from_platform_id", "to_platform_id"))
+
+
 @wallet_query
 def new_vs_returning_monthly(tables: WalletTables) -> DataFrame:
     """Active customers per month split into first-time and returning."""
@@ -456,4 +492,5 @@ CUSTOMERS = {
     "spend_concentration": spend_concentration,
     "time_to_second_payment": time_to_second_payment,
     "weekly_cohort_retention": weekly_cohort_retention,
+    "platform_switching": platform_switching,
 }
