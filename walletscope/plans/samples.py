@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletscope.operators.combine import checked_broadcast
+from walletscope.operators.combine import is_small
 from walletscope.plans.rows import PAYMENT, fact_rows, with_scenario
 from walletscope.sources.tables import (
     FACT_COLUMNS, WalletTables, load_wallet_tables, wallet_query)
@@ -59,8 +59,15 @@ def stratified_sample(strata: DataFrame, seed: int, spark) -> DataFrame:
              .withColumn("_k", sample_size(F.col("_m")))
              .withColumn("_thr", F.least(F.lit(1.0), (F.lit(OVERSAMPLE) * F.col("_k")
                                                       + F.lit(SLACK)) / F.col("_m"))))
-    # One row per stratum (a category label); broadcast once its size is checked.
-    sizes = checked_broadcast(sizes.checkpoint(eager=True))
+    # One row per stratum (a category label). Its size is checked once; the tables
+    # derived from it below have at most as many rows and share the verdict.
+    sizes = sizes.checkpoint(eager=True)
+    small = is_small(sizes)
+
+    def hint(df):
+        return F.broadcast(df) if small else df
+
+    sizes = hint(sizes)
 
     def candidates(sz):
         joined = keyed.join(sz, keyed["stratum"].eqNullSafe(sz["stratum"]))
@@ -69,11 +76,11 @@ def stratified_sample(strata: DataFrame, seed: int, spark) -> DataFrame:
 
     found = candidates(sizes).groupBy("stratum").agg(F.count(F.lit(1)).alias("_c"), F.first("_k").alias("_k"))
     short = found.where(F.col("_c") < F.col("_k")).select("stratum")
-    sizes = sizes.join(checked_broadcast(short.withColumn("_short", F.lit(True))),
+    sizes = sizes.join(hint(short.withColumn("_short", F.lit(True))),
                        sizes["stratum"].eqNullSafe(short["stratum"]), "left").select(
         sizes["stratum"], "_k",
         F.when(F.col("_short"), F.lit(2.0)).otherwise(F.col("_thr")).alias("_thr"))
-    ranked = candidates(checked_broadcast(sizes)).withColumn(
+    ranked = candidates(hint(sizes)).withColumn(
         "_r", F.row_number().over(Window.partitionBy("stratum").orderBy("_u", "customer_id")))
     return ranked.where(F.col("_r") <= F.col("_k")).select("customer_id", "stratum")
 
