@@ -60,7 +60,7 @@ def stratified_sample(strata: DataFrame, seed: int, spark) -> DataFrame:
              .withColumn("_thr", F.least(F.lit(1.0), (F.lit(OVERSAMPLE) * F.col("_k")
                                                       + F.lit(SLACK)) / F.col("_m"))))
     # One row per stratum (a category label). Its size is checked once; the tables
-    # derived from it below have at most as many rows and share the verdict.
+    # derived from it below have at most as many rows, so the one check covers them.
     sizes = sizes.checkpoint(eager=True)
     small = is_small(sizes)
 
