@@ -82,13 +82,19 @@ def ordered_values(df: DataFrame, value: str, ranges: int = DEFAULT_RANGES,
 
 def exact_percent_rank(df: DataFrame, value: str, output: str, descending: bool = False,
                        ranges: int = DEFAULT_RANGES,
-                       small_domain_limit: int = SMALL_DOMAIN_LIMIT) -> DataFrame:
+                       small_domain_limit: int = SMALL_DOMAIN_LIMIT,
+                       values_of: DataFrame | None = None) -> DataFrame:
     """Add ``output`` = (rank - 1) / (n - 1) of ``value`` over all rows, 0 when n = 1.
 
     Equal values share the lowest rank. NULL is the lowest value: first when
     ascending, last when descending. Runs one small eager job for statistics.
+    ``values_of`` (default ``df``) is where the values are counted: pass a
+    cheaper table holding exactly the same rows' values, such as the
+    checkpointed input of a chain of ranks, so the statistics do not recompute
+    the chain.
     """
-    ranked, nonnull, nulls = ordered_values(df, value, ranges, small_domain_limit)
+    source = df if values_of is None else values_of
+    ranked, nonnull, nulls = ordered_values(source, value, ranges, small_domain_limit)
     n = nonnull + nulls
     if descending:
         before = F.lit(nonnull) - F.col("_less") - F.col("_cnt")

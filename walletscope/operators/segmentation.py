@@ -49,10 +49,12 @@ def percentile_tiers(df: DataFrame, orderings: Sequence[tuple[str, bool, str, st
 
     ``orderings`` holds (metric, descending, rank column, tier column). Equal
     metrics share a rank and so a tier; tiers can therefore be uneven or empty.
+    Every metric's ranks are counted on ``df`` itself (checkpoint it first), not
+    on the output of the previous metric's join.
     """
     out = df
     for metric, descending, rank_name, tier_name in orderings:
-        out = exact_percent_rank(out, metric, rank_name, descending=descending)
+        out = exact_percent_rank(out, metric, rank_name, descending=descending, values_of=df)
         out = out.withColumn(tier_name, tier(rank_name, cuts))
     return out
 
