@@ -55,7 +55,8 @@ def test_concentration_matches_sorted_values(spark, case, small_domain_limit):
 
 
 @pytest.mark.parametrize("name", ["spend_concentration", "time_to_second_payment",
-                                  "weekly_cohort_retention", "platform_switching"])
+                                  "weekly_cohort_retention", "platform_switching",
+                                  "promotion_first_payment_retention"])
 def test_new_customer_jobs_on_odd_tables(spark, data_root, name):
     tables_dir = str(data_root / "odd")
     expected = duckdb_frame(oracle_queries()[name], tables_dir)

@@ -38,5 +38,5 @@ ORDERED = {
     "top_spenders", "first_payment_scenario", "inter_payment_gap_distribution",
     "monthly_cohort_retention", "new_vs_returning_monthly", "orphan_scenario_report",
     "spend_concentration", "time_to_second_payment", "weekly_cohort_retention",
-    "platform_switching",
+    "platform_switching", "promotion_first_payment_retention",
 }

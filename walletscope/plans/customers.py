@@ -449,6 +449,36 @@ def platform_switching(tables: WalletTables) -> DataFrame:
             .orderBy("from_platform_id", "to_platform_id"))
 
 
+RETURN_WINDOW_DAYS = 90
+
+
+@wallet_query
+def promotion_first_payment_retention(tables: WalletTables) -> DataFrame:
+    """Do customers whose first payment used a promotion come back within 90 days?
+
+    Over the distinct successful payments of 2019-2020. A customer's first
+    payment is their earliest (ties by transaction id); they returned when
+    another payment falls on the same day or at most 90 days later. One row per
+    promoted flag of the first payment, with customers, returned customers and
+    the return rate. Per customer the rows are reduced to one per active day
+    first, so the ordered window is bounded by the calendar.
+    """
+    rows = _payments(tables, labels=()).where(in_years("transaction_time", 2019, 2020))
+    first_of_day = F.min_by(F.col("promotion_id").isNotNull(),
+                            F.struct("transaction_time", "transaction_id"))
+    days = (rows.groupBy("customer_id", epoch_day("transaction_time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("_n"), first_of_day.alias("promoted")))
+    w = Window.partitionBy("customer_id").orderBy("day")
+    firsts = (days.withColumn("_next", F.lead("day").over(w))
+              .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1))
+    returned = (F.col("_n") >= 2) | (F.col("_next") - F.col("day") <= RETURN_WINDOW_DAYS)
+    return (firsts.groupBy(F.col("promoted").alias("promoted_first_payment"))
+            .agg(F.count(F.lit(1)).alias("num_customers"),
+                 F.count(F.when(returned, 1)).alias("returned_customers"))
+            .withColumn("return_rate", ratio("returned_customers", "num_customers"))
+            .orderBy("promoted_first_payment"))
+
+
 @wallet_query
 def new_vs_returning_monthly(tables: WalletTables) -> DataFrame:
     """Active customers per month split into first-time and returning."""
@@ -493,4 +523,5 @@ CUSTOMERS = {
     "time_to_second_payment": time_to_second_payment,
     "weekly_cohort_retention": weekly_cohort_retention,
     "platform_switching": platform_switching,
+    "promotion_first_payment_retention": promotion_first_payment_retention,
 }
