@@ -86,11 +86,11 @@ def category_share_by_type(tables: WalletTables) -> DataFrame:
 
 def payer_profiles_2019(tables: WalletTables) -> DataFrame:
     """Per 2019 paying customer (NULL a group): payments, scenarios, categories, spend."""
-    return entity_profile(
+    return tables.base("payer_profiles_2019", lambda: entity_profile(
         payments_2019(tables, ["category"]), "customer_id",
         counts={"num_trans": "transaction_id"},
         distincts={"num_scen": "scenario_id", "num_category": "category"},
-        sums={"total_amount": "charged_amount"}, grain=["scenario_id", "category"])
+        sums={"total_amount": "charged_amount"}, grain=["scenario_id", "category"]))
 
 
 @wallet_query
@@ -138,12 +138,14 @@ def spend_distribution(tables: WalletTables) -> DataFrame:
 
 def _telco_card_2019_months(tables: WalletTables) -> DataFrame:
     """(customer, first month, active month, age) of 2019 Telco Card payers."""
-    rows = fact_rows(tables, years=(2019,), distinct=False, time_years=(2019, 2019),
-                     scenario=F.col("sub_category") == TELCO_CARD)
-    em = entity_months(rows, "customer_id", "transaction_time")
-    return (em.withColumn("first_month_start",
-                          F.min("activity_month").over(Window.partitionBy("customer_id")))
-            .withColumn("age", month_diff("first_month_start", "activity_month")))
+    def build():
+        rows = fact_rows(tables, years=(2019,), distinct=False, time_years=(2019, 2019),
+                         scenario=F.col("sub_category") == TELCO_CARD)
+        em = entity_months(rows, "customer_id", "transaction_time")
+        return (em.withColumn("first_month_start",
+                              F.min("activity_month").over(Window.partitionBy("customer_id")))
+                .withColumn("age", month_diff("first_month_start", "activity_month")))
+    return tables.base("telco_card_2019_months", build)
 
 
 def _telco_card_2019_cohorts(tables: WalletTables) -> DataFrame:
@@ -242,16 +244,19 @@ def rfm_segment_summary_as_written(tables: WalletTables) -> DataFrame:
     return segment_summary(score_rfm(rfm_table(tables, literal_recency=True)))
 
 
-def _billing_2019(tables: WalletTables, labels=("sub_category",)) -> DataFrame:
-    rows = fact_rows(tables, years=(2019,), distinct=False,
-                     scenario=F.col("category") == BILLING)
-    return with_scenario(tables, rows, list(labels)) if labels else rows
+def _billing_2019(tables: WalletTables) -> DataFrame:
+    """Successful Billing rows of the 2019 table (repeats kept) with their sub-category."""
+    def build():
+        rows = fact_rows(tables, years=(2019,), distinct=False,
+                         scenario=F.col("category") == BILLING)
+        return with_scenario(tables, rows, ["sub_category"])
+    return tables.base("billing_2019", build)
 
 
 @wallet_query
 def billing_monthly_trend(tables: WalletTables) -> DataFrame:
     """Successful Billing transactions of the 2019 table per month of their time."""
-    rows = _billing_2019(tables, labels=())
+    rows = _billing_2019(tables)
     return (rows.groupBy(*period_columns("transaction_time", "month"),
                          month_key("transaction_time").alias("time_calendar"))
             .agg(F.count("transaction_id").alias("number_trans"))
@@ -298,7 +303,8 @@ def billing_subcategory_share(tables: WalletTables) -> DataFrame:
 def _utility_rows(tables: WalletTables) -> DataFrame:
     # Repeats cannot change a distinct customer count, so both years are stacked
     # without the whole-row de-duplication shuffle.
-    return fact_rows(tables, distinct=False, scenario=F.col("sub_category").isin(UTILITIES))
+    return tables.base("utility_rows", lambda: fact_rows(
+        tables, distinct=False, scenario=F.col("sub_category").isin(UTILITIES)))
 
 
 @wallet_query

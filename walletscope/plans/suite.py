@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from walletscope.plans.reports import REPORTS
 from walletscope.session import work_path
-from walletscope.sources.outputs import committed, input_fingerprint, write_committed
+from walletscope.sources.outputs import committed, input_fingerprint, write_attempt
 from walletscope.sources.tables import load_wallet_tables
 
 MANIFEST_SCHEMA = T.StructType([T.StructField("report", T.StringType()),
@@ -26,7 +26,8 @@ def run_report_suite(spark: SparkSession, tables_dir: str, output_dir: str | Non
     Without ``output_dir`` a folder under the shared working folder, named after
     the inputs, is used, so reruns on the same inputs resume.
     """
-    tables = load_wallet_tables(spark, tables_dir)
+    # Reports share their bases (2019 payer profiles, Billing rows, ...) within one run.
+    tables = load_wallet_tables(spark, tables_dir).reuse_bases()
     fp = input_fingerprint(tables.fact_2019, input_fingerprint(tables.fact_2020),
                            input_fingerprint(tables.scenario))
     root = output_dir or work_path(spark, "report_suite", fp)
@@ -34,8 +35,7 @@ def run_report_suite(spark: SparkSession, tables_dir: str, output_dir: str | Non
     for name, job in (reports or REPORTS).items():
         marker = committed(spark, root, name, fp)
         if marker is None:
-            write_committed(job.on_tables(tables), root, name, fp)
-            marker = committed(spark, root, name, fp)
+            marker = write_attempt(job.on_tables(tables), root, name, fp)
         manifest.append((name, marker["row_count"]))
     # The manifest is one row per report, built from the commit markers.
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)

@@ -112,6 +112,7 @@ class WalletTables:
                      payment_channel=payment_channel, platform=platform, status=status)
         self._frames = {k: v for k, v in given.items() if v is not None}
         self._checked: dict[str, DataFrame] = {}
+        self._bases: dict[str, DataFrame] | None = None
         self.source = source
         self._spark = spark
         if source is None and len(self._frames) < len(TABLE_ATTRIBUTES):
@@ -153,6 +154,26 @@ class WalletTables:
         return self._checked[name]
 
 
+    def reuse_bases(self) -> WalletTables:
+        """Let jobs run on this table set share their intermediate tables.
+
+        Once enabled, a base built by one job (see :meth:`base`) is checkpointed
+        to the shared folder and handed to every later job that asks for it, so
+        a suite of reports scans and aggregates the facts once per base.
+        """
+        if self._bases is None:
+            self._bases = {}
+        return self
+
+    def base(self, name: str, build) -> DataFrame:
+        """The intermediate table ``name``: built lazily, or shared when bases are reused."""
+        if self._bases is None:
+            return build()
+        if name not in self._bases:
+            self._bases[name] = build().checkpoint(eager=True)
+        return self._bases[name]
+
+
 def load_wallet_tables(spark: SparkSession, tables_dir: str) -> WalletTables:
     """The wallet tables under ``<tables_dir>/<name>.parquet``, each opened on first use
     with its declared schema."""
