@@ -104,3 +104,22 @@ def test_sample_size_rounding(spark):
     df = spark.createDataFrame([(m,) for m in [1, 49, 50, 149, 150, 151, 250, 1000]], "m long")
     got = [r.k for r in df.select(samples.sample_size(df.m).alias("k")).collect()]
     assert got == [1, 1, 1, 1, 2, 2, 3, 10]
+
+
+def test_stratified_sample_takes_the_smallest_hashes(spark, tables_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    tables = samples.load_wallet_tables(spark, tables_dir)
+    rows = samples.fact_rows(tables).where(F.col("customer_id").isNotNull())
+    labelled = samples.with_scenario(tables, rows, ["transaction_type", "category"])
+    strata = samples.customer_strata(labelled).checkpoint()
+    got = {tuple(r) for r in samples.stratified_sample(strata, 11, spark).collect()}
+    # Brute force: one full window per stratum over every customer.
+    keyed = strata.withColumn("_u", samples.uniform_hash("customer_id", 11))
+    per = Window.partitionBy("stratum")
+    ranked = (keyed.withColumn("_k", samples.sample_size(F.count(F.lit(1)).over(per)))
+              .withColumn("_r", F.row_number().over(per.orderBy("_u", "customer_id"))))
+    want = {tuple(r) for r in ranked.where(F.col("_r") <= F.col("_k"))
+            .select("customer_id", "stratum").collect()}
+    assert got == want

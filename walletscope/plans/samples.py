@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletscope.operators.combine import is_small
+from walletscope.operators.combine import BROADCAST_ROW_LIMIT
 from walletscope.plans.rows import PAYMENT, fact_rows, with_scenario
 from walletscope.sources.tables import (
     FACT_COLUMNS, WalletTables, load_wallet_tables, wallet_query)
@@ -24,6 +24,8 @@ DEFAULT_SEED = 20_190_101
 # Candidates kept per stratum: about OVERSAMPLE x k + SLACK before exact ranking.
 OVERSAMPLE, SLACK = 1.2, 20
 UNIT_BITS = 53
+# Ranges of the hash per stratum when picking its smallest hashes.
+RANGES = 64
 
 
 def uniform_hash(column: str, seed: int) -> F.Column:
@@ -59,20 +61,20 @@ def stratified_sample(strata: DataFrame, seed: int, spark) -> DataFrame:
              .withColumn("_k", sample_size(F.col("_m")))
              .withColumn("_thr", F.least(F.lit(1.0), (F.lit(OVERSAMPLE) * F.col("_k")
                                                       + F.lit(SLACK)) / F.col("_m"))))
-    # One row per stratum (a category label). Its size is checked once; the tables
-    # derived from it below have at most as many rows, so the one check covers them.
+    # One row per stratum (a category label). Its row count is taken once; the tables
+    # derived from it below have at most as many rows (or RANGES times as many).
     sizes = sizes.checkpoint(eager=True)
-    small = is_small(sizes)
+    strata_count = sizes.count()
 
-    def hint(df):
-        return F.broadcast(df) if small else df
+    def hint(df, rows_each=1):
+        return F.broadcast(df) if strata_count * rows_each <= BROADCAST_ROW_LIMIT else df
 
     sizes = hint(sizes)
 
     def candidates(sz):
         joined = keyed.join(sz, keyed["stratum"].eqNullSafe(sz["stratum"]))
         return joined.where(F.col("_u") < F.col("_thr")).select(
-            keyed["customer_id"], keyed["stratum"], "_u", "_k")
+            keyed["customer_id"], keyed["stratum"], "_u", "_k", "_thr")
 
     found = candidates(sizes).groupBy("stratum").agg(F.count(F.lit(1)).alias("_c"), F.first("_k").alias("_k"))
     short = found.where(F.col("_c") < F.col("_k")).select("stratum")
@@ -80,9 +82,39 @@ def stratified_sample(strata: DataFrame, seed: int, spark) -> DataFrame:
                        sizes["stratum"].eqNullSafe(short["stratum"]), "left").select(
         sizes["stratum"], "_k",
         F.when(F.col("_short"), F.lit(2.0)).otherwise(F.col("_thr")).alias("_thr"))
-    ranked = candidates(hint(sizes)).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("stratum").orderBy("_u", "customer_id")))
-    return ranked.where(F.col("_r") <= F.col("_k")).select("customer_id", "stratum")
+    return smallest_hashes(candidates(hint(sizes)), hint)
+
+
+def smallest_hashes(candidates: DataFrame, hint) -> DataFrame:
+    """The ``_k`` candidates of each stratum with the smallest (``_u``, customer_id).
+
+    A stratum's candidates are cut into RANGES ranges of ``_u`` (below ``_thr``).
+    Ranges wholly before the k-th candidate are taken as they are, later ones
+    dropped, and only the one range holding the k-th candidate is ranked, so no
+    task sorts a whole stratum. Equal ``_u`` values fall in the same range, so
+    the result is the same as ranking each stratum in full.
+    """
+    bucket = F.least(F.floor(F.col("_u") / F.col("_thr") * F.lit(RANGES)),
+                     F.lit(RANGES - 1)).cast("int")
+    cands = candidates.withColumn("_b", bucket)
+    per_range = cands.groupBy("stratum", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("stratum").orderBy("_b").rowsBetween(
+        Window.unboundedPreceding, -1)
+    per_range = hint(per_range.withColumn(
+        "_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .select(F.col("stratum").alias("_rs"), F.col("_b").alias("_rb"), "_n", "_before"),
+        RANGES)
+    on = F.col("stratum").eqNullSafe(F.col("_rs")) & (F.col("_b") == F.col("_rb"))
+    placed = cands.join(per_range, on).select(
+        "customer_id", "stratum", "_u", "_k", "_b", "_n", "_before")
+    whole = placed.where(F.col("_before") + F.col("_n") <= F.col("_k"))
+    edge = placed.where((F.col("_before") < F.col("_k"))
+                        & (F.col("_before") + F.col("_n") > F.col("_k")))
+    within = Window.partitionBy("stratum", "_b").orderBy("_u", "customer_id")
+    edge = (edge.withColumn("_r", F.row_number().over(within))
+            .where(F.col("_r") <= F.col("_k") - F.col("_before")))
+    return (whole.select("customer_id", "stratum")
+            .unionByName(edge.select("customer_id", "stratum")))
 
 
 @wallet_query
