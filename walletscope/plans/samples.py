@@ -56,8 +56,10 @@ def customer_strata(rows: DataFrame) -> DataFrame:
 
 def stratified_sample(strata: DataFrame, seed: int, spark) -> DataFrame:
     """The chosen (customer_id, stratum) pairs: exactly k per stratum, smallest hashes first."""
-    keyed = strata.withColumn("_u", uniform_hash("customer_id", seed))
-    sizes = (strata.groupBy("stratum").agg(F.count(F.lit(1)).alias("_m"))
+    # One row per customer, read three times below: written once so the per-customer
+    # aggregation over all rows is not recomputed.
+    keyed = strata.withColumn("_u", uniform_hash("customer_id", seed)).checkpoint()
+    sizes = (keyed.groupBy("stratum").agg(F.count(F.lit(1)).alias("_m"))
              .withColumn("_k", sample_size(F.col("_m")))
              .withColumn("_thr", F.least(F.lit(1.0), (F.lit(OVERSAMPLE) * F.col("_k")
                                                       + F.lit(SLACK)) / F.col("_m"))))
