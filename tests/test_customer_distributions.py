@@ -35,12 +35,10 @@ CASES = {
 
 
 @pytest.mark.parametrize("case", sorted(CASES))
-@pytest.mark.parametrize("small_domain_limit", [0, 1_000_000])
-def test_concentration_matches_sorted_values(spark, case, small_domain_limit):
+def test_concentration_matches_sorted_values(spark, case):
     values = CASES[case]
     df = spark.createDataFrame([(v,) for v in values], "spend long")
-    row = concentration(df, "spend", FRACTIONS, NAMES, ranges=16,
-                        small_domain_limit=small_domain_limit).collect()[0]
+    row = concentration(df, "spend", FRACTIONS, NAMES, ranges=16).collect()[0]
     n, gini, shares = brute_force(values)
     assert row.num_entities == n
     for name, want in zip(NAMES, shares):

@@ -11,14 +11,10 @@ def _col(c) -> Column:
 
 
 def int_div(numerator, denominator) -> Column:
-    """Integer quotient truncated toward zero (SQL ``div``); NULL for a zero divisor.
-
-    ``a - a % b`` is an exact multiple of ``b``, so the division is exact for
-    quotients below 2**53.
-    """
+    """Exact integer quotient truncated toward zero (SQL ``div``); NULL for a zero divisor."""
     a = _col(numerator).cast("long")
     b = _col(denominator).cast("long")
-    return F.when(b != 0, ((a - a % b) / b).cast("long"))
+    return F.when(b != 0, F.call_function("div", a, b))
 
 
 def integer_mean(column) -> Column:

@@ -15,6 +15,7 @@ numbers reach the driver per pass.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -22,10 +23,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lloyd's algorithm strictly lowers the within-cluster sum of squares on every
-# pass that moves a point, so it always stops; this only guards a runaway.
-MAX_REFINE_PASSES = 1_000
-
 
 def _squared_distance(features: Sequence[str], center: Sequence[float]) -> Column:
     return sum(((F.col(f) - F.lit(float(c))) * (F.col(f) - F.lit(float(c)))
@@ -58,7 +55,10 @@ def _farthest_point(points: DataFrame, features: Sequence[str],
 
 def lloyd_refine(points: DataFrame, features: Sequence[str],
                  centers: Sequence[Sequence[float]]) -> list[list[float]]:
-    """Continue Lloyd's algorithm from ``centers`` until assignments are stable.
+    """Continue Lloyd's algorithm from ``centers`` until no point moves.
+
+    Every pass that moves a point lowers the sum of squared distances; should rounding
+    keep it from falling, the centers are as good as they get.
 
     An emptied cluster is re-seeded with the point farthest from its nearest
     center, when such a point lies at a positive distance (that is, when there
@@ -67,15 +67,20 @@ def lloyd_refine(points: DataFrame, features: Sequence[str],
     centers = [list(map(float, c)) for c in centers]
     k = len(centers)
     previous: list[list[float]] | None = None
-    for _ in range(MAX_REFINE_PASSES):
+    spread = math.inf
+    while True:
         assigned = nearest_center(features, centers)
-        aggregates = [F.count(F.lit(1)).alias("n")] + [F.avg(f).alias(f) for f in features]
+        nearest = [_squared_distance(features, c) for c in centers]
+        aggregates = [F.count(F.lit(1)).alias("n"),
+                      F.sum(F.least(*nearest, nearest[0])).alias("spread")] + [F.avg(f).alias(f) for f in features]
         if previous is not None:
             moved = nearest_center(features, previous) != assigned
             aggregates.append(F.sum(moved.cast("long")).alias("moved"))
         stats = {r["_c"]: r for r in points.groupBy(assigned.alias("_c")).agg(*aggregates)
                  .collect()}
-        if previous is not None and sum(r["moved"] for r in stats.values()) == 0:
+        last, spread = spread, sum(r["spread"] for r in stats.values())
+        if previous is not None and (sum(r["moved"] for r in stats.values()) == 0
+                                     or spread >= last):
             return centers
         new_centers = [[float(stats[i][f]) for f in features] if i in stats else None
                        for i in range(k)]
@@ -93,7 +98,6 @@ def lloyd_refine(points: DataFrame, features: Sequence[str],
             previous, centers, k = None, filled, len(filled)
             continue
         previous, centers = centers, new_centers
-    raise RuntimeError("k-means refinement did not settle")
 
 
 def kmeans_fixed_point(points: DataFrame, features: Sequence[str], k: int,

@@ -1,10 +1,8 @@
-"""Stacking yearly fact tables and attaching dimension labels."""
+"""Stacking yearly fact tables and size-checked broadcasts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A dimension is broadcast only when it has at most this many rows; beyond it the
@@ -34,29 +32,3 @@ def stack_periods(*frames: DataFrame, distinct: bool = True) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out.distinct() if distinct else out
-
-
-def attach_dimension(fact: DataFrame, dim: DataFrame, key: str,
-                     columns: Sequence[str] | None = None,
-                     how: str = "left") -> DataFrame:
-    """Add dimension attributes to every fact row, keeping unmatched facts (NULL labels).
-
-    ``dim`` must be unique on ``key``; a duplicated key would repeat facts.
-    """
-    cols = list(columns) if columns is not None else [c for c in dim.columns if c != key]
-    return fact.join(dim.select(key, *cols), on=key, how=how)
-
-
-def label_filter(dim: DataFrame, key: str, condition: Column) -> DataFrame:
-    """Keys of the dimension rows that satisfy ``condition``."""
-    return dim.where(condition).select(key)
-
-
-def keep_keys(fact: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Facts whose ``key`` is among ``keys`` (a semi-join; NULL keys never match)."""
-    return fact.join(keys, on=key, how="left_semi")
-
-
-def equals_any(column: str, values: Iterable[str]) -> Column:
-    """Exact membership test (case and spaces matter)."""
-    return F.col(column).isin(list(values))

@@ -23,9 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct values up to this many are ranked in one window and broadcast back.
-SMALL_DOMAIN_LIMIT = 200_000
-# Number of ordered value ranges for a large domain.
+# Number of ordered value ranges that are ranked each for itself.
 DEFAULT_RANGES = 256
 
 
@@ -33,11 +31,6 @@ def _value_counts(df: DataFrame, value: str) -> DataFrame:
     return df.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
 
 
-def _less_than_small(vc: DataFrame) -> DataFrame:
-    w = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    return vc.withColumn("_less", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-
-
 def _less_than_ranged(vc: DataFrame, cuts: Sequence[float]) -> DataFrame:
     from pyspark.ml.feature import Bucketizer
 
@@ -56,8 +49,7 @@ def _less_than_ranged(vc: DataFrame, cuts: Sequence[float]) -> DataFrame:
             .drop("_b", "_off"))
 
 
-def ordered_values(df: DataFrame, value: str, ranges: int = DEFAULT_RANGES,
-                   small_domain_limit: int = SMALL_DOMAIN_LIMIT) -> tuple[DataFrame, int, int]:
+def ordered_values(df: DataFrame, value: str, ranges: int = DEFAULT_RANGES) -> tuple[DataFrame, int, int]:
     """The distinct non-NULL values of ``value`` with their place in the sorted column.
 
     Returns ``(values, nonnull, nulls)``: ``values`` has one row per distinct
@@ -69,20 +61,14 @@ def ordered_values(df: DataFrame, value: str, ranges: int = DEFAULT_RANGES,
     stats = vc.agg(
         F.sum(F.when(F.col("_v").isNotNull(), F.col("_cnt"))).alias("nonnull"),
         F.sum(F.when(F.col("_v").isNull(), F.col("_cnt"))).alias("nulls"),
-        F.count("_v").alias("distinct"),
         F.percentile_approx("_v", [i / ranges for i in range(1, ranges)], 10_000).alias("cuts"),
     ).collect()[0]
     values = vc.where(F.col("_v").isNotNull())
-    if stats["distinct"] <= small_domain_limit:
-        ranked = F.broadcast(_less_than_small(values))
-    else:
-        ranked = _less_than_ranged(values, stats["cuts"] or [])
-    return ranked, stats["nonnull"] or 0, stats["nulls"] or 0
+    return _less_than_ranged(values, stats["cuts"] or [0.0]), stats["nonnull"] or 0, stats["nulls"] or 0
 
 
 def exact_percent_rank(df: DataFrame, value: str, output: str, descending: bool = False,
                        ranges: int = DEFAULT_RANGES,
-                       small_domain_limit: int = SMALL_DOMAIN_LIMIT,
                        values_of: DataFrame | None = None) -> DataFrame:
     """Add ``output`` = (rank - 1) / (n - 1) of ``value`` over all rows, 0 when n = 1.
 
@@ -94,7 +80,7 @@ def exact_percent_rank(df: DataFrame, value: str, output: str, descending: bool
     the chain.
     """
     source = df if values_of is None else values_of
-    ranked, nonnull, nulls = ordered_values(source, value, ranges, small_domain_limit)
+    ranked, nonnull, nulls = ordered_values(source, value, ranges)
     n = nonnull + nulls
     if descending:
         before = F.lit(nonnull) - F.col("_less") - F.col("_cnt")
@@ -110,8 +96,7 @@ def exact_percent_rank(df: DataFrame, value: str, output: str, descending: bool
 
 
 def concentration(df: DataFrame, value: str, top_fractions: Sequence[float],
-                  share_names: Sequence[str], ranges: int = DEFAULT_RANGES,
-                  small_domain_limit: int = SMALL_DOMAIN_LIMIT) -> DataFrame:
+                  share_names: Sequence[str], ranges: int = DEFAULT_RANGES) -> DataFrame:
     """One row: how concentrated the non-NULL ``value`` column is.
 
     Columns: ``num_entities``, ``total_value``, one share per fraction p (the
@@ -121,7 +106,7 @@ def concentration(df: DataFrame, value: str, top_fractions: Sequence[float],
     positions, so both sums come from the table of distinct values and their
     counts of smaller values; no global sort of the rows is needed.
     """
-    ranked, n, _ = ordered_values(df, value, ranges, small_domain_limit)
+    ranked, n, _ = ordered_values(df, value, ranges)
     v, c, less = F.col("_v"), F.col("_cnt"), F.col("_less")
     greater = F.lit(n) - less - c
     tops = []

@@ -1,6 +1,6 @@
 """Sketch-based estimates that need one pass and a fixed amount of memory per task.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``), merged map-side;
+* distinct counts use HyperLogLog sketches, merged map-side;
 * quantiles use Greenwald-Khanna summaries (``percentile_approx``);
 * an approximate percent rank maps each value through a fixed grid of quantile
   cut points, found in one aggregation, with a binary search per row.
@@ -11,46 +11,21 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletscope.operators.combine import checked_broadcast
-
-# Relative standard error of the distinct-count sketches.
-DISTINCT_RSD = 0.01
-# Groups whose sketched distinct count is below this are counted exactly.
-EXACT_DISTINCT_BELOW = 1_000
+# Binary logarithm of the buckets of a distinct-count sketch; 14 keep the error below 1%.
+SKETCH_BITS = 14
 # Greenwald-Khanna accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 100_000
 # Number of grid steps for the approximate percent rank (resolution 1 / steps).
 RANK_GRID_STEPS = 2_000
 
 
-def approx_distinct(column: str, rsd: float = DISTINCT_RSD) -> Column:
-    """Estimated number of distinct non-NULL values (HyperLogLog++)."""
-    return F.approx_count_distinct(column, rsd)
-
-
-def distinct_counts(df: DataFrame, by: Sequence[str], column: str, output: str,
-                    exact_below: int = EXACT_DISTINCT_BELOW, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Distinct non-NULL ``column`` values per ``by`` group: sketched, exact for small groups.
-
-    A sketch can be off by one value when two values share a register, which is
-    a large relative error for a group of a handful of values. Groups the sketch
-    puts below ``exact_below`` are therefore counted exactly in a second pass
-    that shuffles only the rows of those groups (deduplicated map-side). The
-    group table has one row per group; it is broadcast once its size is checked.
-    """
-    sketched = df.groupBy(*by).agg(approx_distinct(column, rsd).alias("_approx"))
-    sketched = sketched.checkpoint(eager=True)
-    small = sketched.where(F.col("_approx") < exact_below).select(*by)
-    cond = [df[c].eqNullSafe(small[c]) for c in by]
-    exact = (df.join(checked_broadcast(small), cond, "left_semi")
-             .groupBy(*by).agg(F.count_distinct(column).alias("_exact")))
-    cond = [sketched[c].eqNullSafe(exact[c]) for c in by]
-    return (sketched.join(exact, cond, "left")
-            .select(*[sketched[c] for c in by],
-                    F.coalesce(exact["_exact"], sketched["_approx"]).alias(output)))
+def distinct_counts(df: DataFrame, by: Sequence[str], column: str, output: str) -> DataFrame:
+    """Estimated distinct non-NULL ``column`` values per ``by`` group, in one pass."""
+    sketch = F.hll_sketch_agg(column, F.lit(SKETCH_BITS))
+    return df.groupBy(*by).agg(F.hll_sketch_estimate(sketch).alias(output))
 
 
 def approx_quantiles_long(df: DataFrame, by: Sequence[str], value: str,

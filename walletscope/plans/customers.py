@@ -24,7 +24,7 @@ from walletscope.operators.sequences import (
     bursts_within, consecutive_transitions, top_k_per_group)
 from walletscope.plans.reports import (
     RFM_AS_OF, payer_profiles_2019, rfm_table, score_rfm)
-from walletscope.plans.rows import PAYMENT, fact_rows, is_payment, with_scenario
+from walletscope.plans.rows import PAYMENT, TELCO_CARD, fact_rows, is_payment, with_scenario
 from walletscope.sources.tables import WalletTables, wallet_query
 
 TRANSACTION_TYPES = {"num_payment": "Payment", "num_topup": "Top-up",
@@ -34,8 +34,9 @@ CHURN_AS_OF = dt.date(2020, 12, 31)
 CHURN_INACTIVE_DAYS = 90
 
 
-def _payments(tables: WalletTables, labels=("category",), known_customer=True) -> DataFrame:
-    rows = fact_rows(tables, scenario=is_payment())
+def _payments(tables: WalletTables, labels=("category",), known_customer=True,
+              distinct: bool = True) -> DataFrame:
+    rows = fact_rows(tables, distinct=distinct, scenario=is_payment())
     if known_customer:
         rows = rows.where(F.col("customer_id").isNotNull())
     return with_scenario(tables, rows, list(labels)) if labels else rows
@@ -114,8 +115,11 @@ def rfm_segment_migration(tables: WalletTables) -> DataFrame:
 @wallet_query
 def active_day_distribution(tables: WalletTables) -> DataFrame:
     """Telco Card payers by the number of distinct days they paid on over 2019-2020."""
-    rfm = rfm_table(tables)
-    return (rfm.groupBy("frequency").agg(F.count("customer_id").alias("num_customers"))
+    # Repeated rows share their day, so they need no removal.
+    rows = fact_rows(tables, distinct=False, scenario=F.col("sub_category") == TELCO_CARD)
+    days = rows.groupBy("customer_id").agg(
+        F.count_distinct(F.to_date("transaction_time")).alias("frequency"))
+    return (days.groupBy("frequency").agg(F.count("customer_id").alias("num_customers"))
             .orderBy("frequency"))
 
 
@@ -174,7 +178,7 @@ def customer_lifetime_summary(tables: WalletTables) -> DataFrame:
 @wallet_query
 def churned_customers(tables: WalletTables) -> DataFrame:
     """Paying customers with no successful payment in the 90 days up to 2020-12-31."""
-    last = _payments(tables, labels=()).groupBy("customer_id").agg(
+    last = _payments(tables, labels=(), distinct=False).groupBy("customer_id").agg(
         F.max(F.to_date("transaction_time")).alias("last_payment_date"))
     inactive = F.datediff(F.lit(CHURN_AS_OF), F.col("last_payment_date"))
     return (last.withColumn("days_inactive", inactive)
@@ -210,7 +214,7 @@ def first_payments(tables: WalletTables) -> DataFrame:
 
     A ``min_by`` aggregate: combined map-side, so no per-customer window is needed.
     """
-    rows = _payments(tables, labels=("category", "sub_category"))
+    rows = _payments(tables, labels=("category", "sub_category"), distinct=False)
     order = F.struct(F.col("transaction_time"), F.col("transaction_id"),
                      F.col("scenario_id").isNull(), F.col("scenario_id"))
     first = F.min_by(F.struct("transaction_id", "transaction_time", "scenario_id", "category",
@@ -255,7 +259,7 @@ def amount_anomalies(tables: WalletTables) -> DataFrame:
                   F.avg("charged_amount").alias("customer_mean"),
                   F.stddev_pop("charged_amount").alias("customer_std"))
              .where(F.col("_n") >= 5).drop("_n"))
-    joined = rows.join(stats, "customer_id")
+    joined = rows.join(stats.hint("rebalance"), "customer_id")
     return (joined.where(F.col("charged_amount")
                          > F.col("customer_mean") + 3 * F.col("customer_std"))
             .select("transaction_id", "customer_id", "transaction_time", "charged_amount",
@@ -279,7 +283,7 @@ def rapid_failure_bursts(tables: WalletTables) -> DataFrame:
 @wallet_query
 def inter_payment_gap_distribution(tables: WalletTables) -> DataFrame:
     """Days between a customer's consecutive successful payment days over 2019-2020."""
-    days = (_payments(tables, labels=())
+    days = (_payments(tables, labels=(), distinct=False)
             .select("customer_id", epoch_day("transaction_time").alias("day")).distinct())
     gap = F.col("day") - F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
     gaps = days.withColumn("gap_days", gap.cast("int")).where(F.col("gap_days").isNotNull())
@@ -392,7 +396,7 @@ def category_transitions(tables: WalletTables) -> DataFrame:
 @wallet_query
 def monthly_cohort_retention(tables: WalletTables) -> DataFrame:
     """Retention of every monthly cohort of paying customers over 2019-2020, long form."""
-    rows = _payments(tables, labels=())
+    rows = _payments(tables, labels=(), distinct=False)
     return (cohort_retention(rows, "customer_id", "transaction_time")
             .select("cohort_month", F.col("age").cast("int").alias("age"), "active_customers",
                     "cohort_size", "retention_rate")
@@ -406,7 +410,8 @@ def weekly_cohort_retention(tables: WalletTables) -> DataFrame:
     A customer's cohort is the week of their first successful payment of the
     period; age is whole weeks since that week.
     """
-    rows = _payments(tables, labels=()).where(in_years("transaction_time", 2019, 2020))
+    rows = _payments(tables, labels=(), distinct=False).where(
+        in_years("transaction_time", 2019, 2020))
     return (cohort_retention(rows, "customer_id", "transaction_time", grain="week")
             .select("cohort_week", F.col("age").cast("int").alias("age"), "active_customers",
                     "cohort_size", "retention_rate")
@@ -458,7 +463,8 @@ def promotion_first_payment_retention(tables: WalletTables) -> DataFrame:
 
     Over the distinct successful payments of 2019-2020. A customer's first
     payment is their earliest (ties by transaction id); they returned when
-    another payment falls on the same day or at most 90 days later. One row per
+    another payment falls on the same day or at most 90 days later. Customers whose
+    first payment is less than 90 days before the end of 2020 are left out. One row per
     promoted flag of the first payment, with customers, returned customers and
     the return rate. Per customer the rows are reduced to one per active day
     first, so the ordered window is bounded by the calendar.
@@ -470,7 +476,8 @@ def promotion_first_payment_retention(tables: WalletTables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_n"), first_of_day.alias("promoted")))
     w = Window.partitionBy("customer_id").orderBy("day")
     firsts = (days.withColumn("_next", F.lead("day").over(w))
-              .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1))
+              .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+              .where(F.col("day") <= epoch_day(F.lit(CHURN_AS_OF)) - RETURN_WINDOW_DAYS))
     returned = (F.col("_n") >= 2) | (F.col("_next") - F.col("day") <= RETURN_WINDOW_DAYS)
     return (firsts.groupBy(F.col("promoted").alias("promoted_first_payment"))
             .agg(F.count(F.lit(1)).alias("num_customers"),

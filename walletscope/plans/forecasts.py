@@ -26,10 +26,6 @@ from walletscope.sources.tables import WalletTables, wallet_query
 FIT_FIRST_YEAR, FIT_LAST_YEAR = 2019, 2020
 FORECAST_YEAR, FORECAST_MONTHS = 2021, (1, 2, 3)
 DAMPING = 0.85
-# The chain is solved in memory; more states than this is an input error.
-MAX_STATES = 5_000
-TOLERANCE = 1e-15
-MAX_ITERATIONS = 100_000
 
 
 def linear_trend_forecast(df: DataFrame, by: str, period: str, value: str, periods: int,
@@ -75,14 +71,12 @@ def stationary_shares(counts: list[tuple], damping: float = DAMPING) -> list[tup
 
     States are those appearing as from or to; a state without outgoing counts
     moves uniformly. Power iteration from the uniform distribution until the
-    L1 change is below ``TOLERANCE``.
+    change no longer falls, which is when only rounding is left.
     """
     states = sorted({c[0] for c in counts} | {c[1] for c in counts},
                     key=lambda s: (s is not None, s))
     if not states:
         return []
-    if len(states) > MAX_STATES:
-        raise ValueError(f"{len(states)} states; the chain is solved in memory up to {MAX_STATES}")
     pos = {s: i for i, s in enumerate(states)}
     size = len(states)
     matrix = np.zeros((size, size))
@@ -91,12 +85,12 @@ def stationary_shares(counts: list[tuple], damping: float = DAMPING) -> list[tup
     out = matrix.sum(axis=1, keepdims=True)
     p = np.where(out > 0, matrix / np.where(out > 0, out, 1), 1.0 / size)
     share = np.full(size, 1.0 / size)
-    for _ in range(MAX_ITERATIONS):
+    change = np.inf
+    while True:
         nxt = (1 - damping) / size + damping * (share @ p)
         nxt /= nxt.sum()
-        done = np.abs(nxt - share).sum() < TOLERANCE
-        share = nxt
-        if done:
+        last, change, share = change, np.abs(nxt - share).sum(), nxt
+        if change == 0 or change >= last:
             break
     return [(s, float(share[pos[s]])) for s in states]
 
@@ -111,10 +105,7 @@ def category_steady_state(tables: WalletTables) -> DataFrame:
     """Long-run payment share per category implied by customers' category transitions."""
     transitions = (payment_transitions(tables)
                    .groupBy("from_category", "to_category").agg(F.count(F.lit(1)).alias("n")))
-    # One row per pair of category labels: at most MAX_STATES^2, checked before collecting.
-    limit = MAX_STATES * MAX_STATES
-    if transitions.limit(limit + 1).count() > limit:
-        raise ValueError("too many category pairs to solve the chain in memory")
+    # One row per pair of category labels of the scenario dimension, which transactions don't add to.
     counts = [(r[0], r[1], r[2]) for r in transitions.collect()]
     shares = stationary_shares(counts)
     ranked = sorted(shares, key=lambda x: (-x[1], x[0] is not None, x[0]))

@@ -98,7 +98,8 @@ def ingest_transactions(tables: WalletTables, output_dir: str | None = None) ->
                     root, "quarantine", fp)
     valid = (checked.where(F.col("reason").isNull()).select(*FACT_COLUMNS).distinct()
              .withColumn("year", F.year("transaction_time"))
-             .withColumn("month", F.month("transaction_time")))
+             .withColumn("month", F.month("transaction_time"))
+             .hint("rebalance", "year", "month"))
     out = write_committed(valid, root, "transactions", fp, partition_by=("year", "month"))
     return out.select(*INGEST_COLUMNS)
 
@@ -120,13 +121,13 @@ def merge_transaction_years(tables: WalletTables, output_dir: str | None = None)
 
 
 def upsert_by_key(target: DataFrame, load: DataFrame, key: str) -> DataFrame:
-    """Rows of ``load`` (distinct) replace every ``target`` row sharing their key.
+    """Distinct rows of ``load`` replace every row of ``target`` (rows distinct) sharing their key.
 
     Idempotent: ``upsert_by_key(upsert_by_key(t, l), l)`` has the same rows.
     """
     incoming = load.distinct()
     kept = target.join(incoming.select(key).distinct(), key, "left_anti")
-    return kept.unionByName(incoming).distinct()
+    return kept.unionByName(incoming)
 
 
 @wallet_query

@@ -15,4 +15,4 @@ WITH pays AS (
 SELECT promoted AS promoted_first_payment, COUNT(*) AS num_customers,
        COUNT(*) FILTER (WHERE d2 IS NOT NULL AND d2 - d1 <= 90) AS returned_customers,
        COUNT(*) FILTER (WHERE d2 IS NOT NULL AND d2 - d1 <= 90) / COUNT(*) AS return_rate
-FROM firsts GROUP BY promoted ORDER BY promoted
+FROM firsts WHERE d1 <= DATE '2020-12-31' - 90 GROUP BY promoted ORDER BY promoted

@@ -65,7 +65,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder (HDFS, S3, ...)")
     folder = tempfile.mkdtemp(prefix="walletscope-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     sc.setCheckpointDir(folder)
     return folder
 
