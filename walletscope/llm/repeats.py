@@ -24,6 +24,8 @@ from walletscope.llm.common import read_table, written
 from walletscope.llm.winnowing import PLACE_BITS, gram_hashes, window_minima
 
 LENGTH, GRAM = 400, 128
+#: Windows handed to Spark at a time.
+BATCH_ROWS = 100_000
 
 
 def anchors(data: bytes, length: int = LENGTH) -> list[tuple[int, int, int]]:
@@ -61,14 +63,18 @@ def _spans(length: int):
 
 def _windows(length: int):
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        digest = xxhash.xxh3_128_digest
+        digest, names = xxhash.xxh3_128_digest, ["id", "content", "start", "window"]
         for batch in batches:
+            out = []
             for key, content, body, ranges in batch.itertuples(index=False, name=None):
                 data = body.encode("utf-8", "replace")
-                starts = [s for r in ranges for s in range(r["first"], r["last"] + 1)]
-                yield pd.DataFrame({"id": pd.Series([key] * len(starts), dtype=batch["id"].dtype),
-                                    "content": content, "start": starts,
-                                    "window": [digest(data[s:s + length]) for s in starts]})
+                for r in ranges:
+                    out += [(key, content, s, digest(data[s:s + length]))
+                            for s in range(r["first"], r["last"] + 1)]
+                    if len(out) >= BATCH_ROWS:
+                        yield pd.DataFrame(out, columns=names)
+                        out = []
+            yield pd.DataFrame(out, columns=names)
     return windows
 
 
@@ -85,13 +91,13 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = written(docs.where(F.octet_length("body") >= length).mapInPandas(
         _spans(length), f"id {id_type}, content long, anchor long, span binary, first int, last int"), "spans")
     kinds = spans.groupBy("anchor", "span").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "content", "first", "last")).alias("one"))
+        F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("id", "content", "first", "last")])
     kinds = written(kinds, "span-kinds")
     again = kinds.where("copies > 1").select("anchor", "span")
     whole = spans.join(again, ["anchor", "span"], "left_semi").select("id", "content", "first", "last")
 
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    unsure = (kinds.join(written(mixed, "mixed-anchors"), "anchor").select("one.*")
+    unsure = (kinds.join(written(mixed, "mixed-anchors"), "anchor").select("id", "content", "first", "last")
               .groupBy("id", "content").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
     unsure = written(unsure, "unsure-spans")
     windows = written(docs.join(unsure, _same(docs, unsure)).select(docs["id"], docs["content"], "body", "ranges")
