@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from walletscope.llm.common import read_table, written
 from walletscope.llm.winnowing import PLACE_BITS, gram_hashes, window_minima
 
-LENGTH, GRAM = 400, 128
+LENGTH, GRAM = 400, 256
 #: Windows handed to Spark at a time.
 BATCH_ROWS = 100_000
 
