@@ -34,3 +34,16 @@ def test_removal_equals_a_count_of_all_windows(spark):
     want = sorted(((i, *p) for (i, _), p in zip(rows, plain([t for _, t in rows], 400))), key=str)
     assert got == want
     assert R.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_passages_of_very_long_texts_are_found_at_every_place(spark):
+    rng = random.Random(3)
+    word = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    passage, parts = word(1000), [word(R.STEP - 500), word(R.STEP - 1200), word(300)]
+    docs = spark.createDataFrame([(1, passage.join(parts)), (2, "A" + passage + "Z")], "doc_id long, text string")
+    got = {r.id: (r.n_runs, bytes(r.rest).decode()) for r in R.remove_repeats(docs).collect()}
+    assert got == {1: (2, "".join(parts)), 2: (1, "AZ")}
+
+
+def test_every_two_strings_share_a_sample():
+    assert {(a - b) % R.PERIOD for a in R.COVER for b in R.COVER} == set(range(R.PERIOD))

@@ -1,81 +1,122 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-Windows of ``LENGTH`` bytes are compared without a row for each of them. Every window is assigned to
-an anchor, the smallest hash of ``GRAM`` bytes inside it, so equal windows have equal anchors at the
-same place. The windows of one anchor lie side by side and together form its span. Then
-
-1. an anchor that occurs once has no repeated window,
-2. a span that occurs again, byte for byte, has only repeated windows,
-3. only where an anchor has different spans, at the edges of a repeated passage, is each window
-   compared by its own digest.
+Equal strings are neighbours in the sorted suffixes of all texts. A difference cover keeps the sort small:
+
+1. Of every ``PERIOD`` places of a text, those in ``COVER`` are samples. Any two strings of ``length`` bytes
+   hold a sample at the same distance from their starts, with ``length - PERIOD + 1`` bytes or more after it.
+2. Samples are sorted by the name of those bytes. Names are digests, and the digest of a longer string comes
+   from the same running sums, so no further rounds of sorting are needed to name it.
+3. The other suffixes are placed by their samples: only strings around a sample whose name has a neighbour
+   can be repeated. If all bytes around two samples agree, so do all the strings there.
+4. The strings around the remaining samples are sorted and compared with their neighbours one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletscope.llm.common import read_table, written
-from walletscope.llm.winnowing import PLACE_BITS, gram_hashes, window_minima
 
-LENGTH, GRAM = 400, 256
-#: Windows handed to Spark at a time.
-BATCH_ROWS = 100_000
+LENGTH = 400
+#: Every difference modulo ``PERIOD`` is the difference of two members of ``COVER``.
+PERIOD, COVER = 133, (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
+#: Places of a text looked at together.
+STEP = PERIOD * 4_096
+#: Odd factors of the two digests.
+FACTORS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
 
-def anchors(data: bytes, length: int = LENGTH) -> list[tuple[int, int, int]]:
-    """(hash, first window, last window) of each anchor of a text, in order.
+@lru_cache(maxsize=2)
+def _weights(which: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random value of each byte, and the powers of a factor and of its inverse."""
+    size, factor = STEP + 2 * LENGTH + PERIOD, FACTORS[which]
+    powers = [np.cumprod(np.array([1] + [f] * size, dtype=np.uint64)) for f in (factor, pow(factor, -1, 1 << 64))]
+    return np.random.default_rng(which).integers(0, 1 << 64, 256, dtype=np.uint64), *powers
 
-    A window belongs to the smallest gram inside it, the rightmost of equal ones.
+
+def digests(data: np.ndarray, first: np.ndarray, end: np.ndarray, which: int = 0) -> np.ndarray:
+    """Digest of ``data[first:end]`` for every pair; equal strings have equal digests anywhere."""
+    values, powers, inverse = _weights(which)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(values[data] * powers[:len(data)], out=sums[1:])
+    return ((sums[end] - sums[first]) * inverse[first]).view(np.int64)
+
+
+@lru_cache(maxsize=1)
+def _cover() -> np.ndarray:
+    return (np.arange(0, STEP, PERIOD)[:, None] + np.array(COVER)).ravel()
+
+
+def samples(data: np.ndarray, length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...]]:
+    """(first, last, name, around) of the samples of a text, a stretch of it at a time.
+
+    ``first`` and ``last`` are the starts of the strings that the sample stands for, ``name`` is the digest of
+    the bytes they share and ``around`` that of all their bytes and of the sample's place among them.
     """
-    if len(data) < length:
-        return []
-    hashes = gram_hashes(np.frombuffer(data, dtype=np.uint8), GRAM)
-    width, low = length - GRAM + 1, np.uint64((1 << PLACE_BITS) - 1)
-    out: list[tuple[int, int, int]] = []
-    step = (1 << PLACE_BITS) - width
-    for first in range(0, len(hashes) - width + 1, step):
-        part = hashes[first:first + step + width - 1]
-        best = window_minima((part & ~low) | (low - np.arange(len(part), dtype=np.uint64)), width)
-        starts = np.flatnonzero(np.diff(best, prepend=~best[:1]))
-        ends = np.append(starts[1:], len(best)) - 1
-        places = (low - (best[starts] & low)).astype(np.int64)
-        out += zip(part[places].view(np.int64).tolist(), (first + starts).tolist(), (first + ends).tolist())
-    return out
-
-
-def _spans(length: int):
-    def spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    shared = length - PERIOD + 1
+    for start in range(0, len(data) - shared + 1, STEP) if len(data) >= length else ():
+        low = max(0, start - PERIOD + 1)
+        part = data[low:start + STEP + length]
+        places = start + _cover()[:np.searchsorted(_cover(), len(data) - shared - start, side="right")]
+        first, last = np.maximum(places - PERIOD + 1, 0), np.minimum(places, len(data) - length)
+        around = digests(part, first - low, last - low + length, 1)
+        yield (first, last, digests(part, places - low, places - low + shared),
+               around + (places - first) * PERIOD + last - first)
+
+
+def _table(batch: pa.RecordBatch, rows: list[int], columns: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
+    """id and content of the rows, each repeated for its values in ``columns``."""
+    sizes = [len(x) for x in next(iter(columns.values()))]
+    keys = batch.select(["id", "content"]).take(pa.array(np.repeat(np.array(rows, dtype=np.int64), sizes)))
+    values = [pa.array(np.concatenate([np.zeros(0, np.int64), *v]), pa.int64()) for v in columns.values()]
+    return pa.RecordBatch.from_arrays([*keys.columns, *values], names=["id", "content", *columns])
+
+
+def _bytes(text: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(text.as_buffer() or b"", dtype=np.uint8)
+
+
+def _samples(length: int):
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("first", "last", "name", "around")
         for batch in batches:
-            out = []
-            for key, content, body in batch.itertuples(index=False, name=None):
-                data = body.encode("utf-8", "replace")
-                out += [(key, content, anchor, xxhash.xxh3_128_digest(data[a:b + length]), a, b)
-                        for anchor, a, b in anchors(data, length)]
-            yield pd.DataFrame(out, columns=["id", "content", "anchor", "span", "first", "last"])
-    return spans
-
-
-def _windows(length: int):
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        digest, names = xxhash.xxh3_128_digest, ["id", "content", "start", "window"]
+            rows, parts, held = [], [], 0
+            for row, text in enumerate(batch["body"]):
+                for part in samples(_bytes(text), length):
+                    rows.append(row)
+                    parts.append(part)
+                    held += len(part[0])
+                    if held >= STEP:
+                        yield _table(batch, rows, dict(zip(names, zip(*parts))))
+                        rows, parts, held = [], [], 0
+            if rows:
+                yield _table(batch, rows, dict(zip(names, zip(*parts))))
+    return found
+
+
+def _strings(length: int):
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for key, content, body, ranges in batch.itertuples(index=False, name=None):
-                data = body.encode("utf-8", "replace")
-                for r in ranges:
-                    out += [(key, content, s, digest(data[s:s + length]))
-                            for s in range(r["first"], r["last"] + 1)]
-                    if len(out) >= BATCH_ROWS:
-                        yield pd.DataFrame(out, columns=names)
-                        out = []
-            yield pd.DataFrame(out, columns=names)
-    return windows
+            for row, (text, ranges) in enumerate(zip(batch["body"], batch["ranges"])):
+                data, pairs = _bytes(text), np.array([(r["first"], r["last"]) for r in ranges.as_py()])
+                edges = np.zeros(len(data) + 1, dtype=np.int32)
+                np.add.at(edges, pairs[:, 0], 1)
+                np.add.at(edges, pairs[:, 1] + 1, -1)
+                starts = np.flatnonzero(np.cumsum(edges))
+                for low in range(0, len(data), STEP):
+                    own = starts[np.searchsorted(starts, low):np.searchsorted(starts, low + STEP)]
+                    if len(own):
+                        part, at = data[low:low + STEP + length], own - low
+                        yield _table(batch, [row], {"start": [own], "one": [digests(part, at, at + length)],
+                                                    "two": [digests(part, at, at + length, 1)]})
+    return found
 
 
 def _same(a: DataFrame, b: DataFrame):
@@ -83,31 +124,31 @@ def _same(a: DataFrame, b: DataFrame):
 
 
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(id, content, first, last): the starts of windows of ``length`` bytes that occur elsewhere.
+    """(id, content, first, last): the starts of strings of ``length`` bytes that occur elsewhere.
 
-    ``docs`` has id, content (a hash that tells rows of one id apart) and body.
+    ``docs`` has id, content (a hash that tells rows of one id apart) and body. Samples are shuffled once, by
+    name. However often a text is copied, its samples have many names, which go to different tasks.
     """
-    id_type = dict(docs.dtypes)["id"]
-    spans = written(docs.where(F.octet_length("body") >= length).mapInPandas(
-        _spans(length), f"id {id_type}, content long, anchor long, span binary, first int, last int"), "spans")
-    kinds = spans.groupBy("anchor", "span").agg(
-        F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("id", "content", "first", "last")])
-    kinds = written(kinds, "span-kinds")
-    again = kinds.where("copies > 1").select("anchor", "span")
-    whole = spans.join(again, ["anchor", "span"], "left_semi").select("id", "content", "first", "last")
-
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    unsure = (kinds.join(written(mixed, "mixed-anchors"), "anchor").select("id", "content", "first", "last")
-              .groupBy("id", "content").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
-    unsure = written(unsure, "unsure-spans")
-    windows = written(docs.join(unsure, _same(docs, unsure)).select(docs["id"], docs["content"], "body", "ranges")
-                      .dropDuplicates(["id", "content"])
-                      .mapInPandas(_windows(length), f"id {id_type}, content long, start int, window binary"),
-                      "windows")
-    twice = written(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
-    single = windows.join(twice, "window", "left_semi").select(
-        "id", "content", F.col("start").alias("first"), F.col("start").alias("last"))
-    return whole.unionByName(single)
+    key = f"id {dict(docs.dtypes)['id']}, content long"
+    found = docs.where(F.octet_length("body") >= length).mapInArrow(
+        _samples(length), f"{key}, first long, last long, name long, around long")
+    alike = Window.partitionBy("name", "around")
+    shared = written(
+        found.repartition("name")
+        .withColumn("copies", F.count("*").over(alike))
+        .withColumn("turn", F.row_number().over(alike.orderBy("first")))
+        .withColumn("named", F.count("*").over(Window.partitionBy("name")))
+        .where("copies > 1 or named > copies and turn = 1")
+        .select("id", "content", "first", "last", (F.col("copies") > 1).alias("whole"),
+                F.expr("named > copies and turn = 1").alias("unsure")), "shared-samples")
+    unsure = written(shared.where("unsure").groupBy("id", "content")
+                     .agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "unsure-samples")
+    strings = (docs.join(unsure, _same(docs, unsure)).select(docs["id"], docs["content"], "body", "ranges")
+               .dropDuplicates(["id", "content"])
+               .mapInArrow(_strings(length), f"{key}, start long, one long, two long"))
+    single = (strings.withColumn("copies", F.count("*").over(Window.partitionBy("one", "two")))
+              .where("copies > 1").select("id", "content", F.col("start").alias("first"), F.col("start").alias("last")))
+    return shared.where("whole").select("id", "content", "first", "last").unionByName(single)
 
 
 def remove_ranges(data: bytes, ranges: list[tuple[int, int]], length: int) -> tuple[bytes, int]:
