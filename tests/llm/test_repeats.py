@@ -39,7 +39,7 @@ def test_removal_equals_a_count_of_all_windows(spark):
 def test_passages_of_very_long_texts_are_found_at_every_place(spark):
     rng = random.Random(3)
     word = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
-    passage, parts = word(1000), [word(R.STEP - 500), word(R.STEP - 1200), word(300)]
+    passage, parts = word(1000), [word(R.STEP - 500) + "1", "2" + word(R.STEP - 1200) + "3", "4" + word(300)]
     docs = spark.createDataFrame([(1, passage.join(parts)), (2, "A" + passage + "Z")], "doc_id long, text string")
     got = {r.id: (r.n_runs, bytes(r.rest).decode()) for r in R.remove_repeats(docs).collect()}
     assert got == {1: (2, "".join(parts)), 2: (1, "AZ")}

@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from walletscope.llm.common import read_table, written
@@ -55,10 +55,10 @@ def _cover() -> np.ndarray:
 
 
 def samples(data: np.ndarray, length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...]]:
-    """(first, last, name, around) of the samples of a text, a stretch of it at a time.
+    """(place, name, around) of the samples of a text, a stretch of it at a time.
 
-    ``first`` and ``last`` are the starts of the strings that the sample stands for, ``name`` is the digest of
-    the bytes they share and ``around`` that of all their bytes and of the sample's place among them.
+    A sample stands for the strings that start at its place or up to ``PERIOD - 1`` bytes before. ``name`` is
+    the digest of the bytes they share and ``around`` that of all their bytes and of the sample's place there.
     """
     shared = length - PERIOD + 1
     for start in range(0, len(data) - shared + 1, STEP) if len(data) >= length else ():
@@ -67,7 +67,7 @@ def samples(data: np.ndarray, length: int = LENGTH) -> Iterator[tuple[np.ndarray
         places = start + _cover()[:np.searchsorted(_cover(), len(data) - shared - start, side="right")]
         first, last = np.maximum(places - PERIOD + 1, 0), np.minimum(places, len(data) - length)
         around = digests(part, first - low, last - low + length, 1)
-        yield (first, last, digests(part, places - low, places - low + shared),
+        yield (places, digests(part, places - low, places - low + shared),
                around + (places - first) * PERIOD + last - first)
 
 
@@ -85,7 +85,7 @@ def _bytes(text: pa.Scalar) -> np.ndarray:
 
 def _samples(length: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ("first", "last", "name", "around")
+        names = ("place", "name", "around")
         for batch in batches:
             rows, parts, held = [], [], 0
             for row, text in enumerate(batch["body"]):
@@ -108,7 +108,7 @@ def _strings(length: int):
                 data, pairs = _bytes(text), np.array([(r["first"], r["last"]) for r in ranges.as_py()])
                 edges = np.zeros(len(data) + 1, dtype=np.int32)
                 np.add.at(edges, pairs[:, 0], 1)
-                np.add.at(edges, pairs[:, 1] + 1, -1)
+                np.add.at(edges, np.minimum(pairs[:, 1], len(data) - length) + 1, -1)
                 starts = np.flatnonzero(np.cumsum(edges))
                 for low in range(0, len(data), STEP):
                     own = starts[np.searchsorted(starts, low):np.searchsorted(starts, low + STEP)]
@@ -123,31 +123,38 @@ def _same(a: DataFrame, b: DataFrame):
     return a["id"].eqNullSafe(b["id"]) & (a["content"] == b["content"])
 
 
+def _neighbours(column: str, order: WindowSpec) -> tuple[Column, Column]:
+    """Whether the row before, and the row after, has the same value."""
+    return tuple(F.coalesce(near(column).over(order) == F.col(column), F.lit(False)) for near in (F.lag, F.lead))
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(id, content, first, last): the starts of strings of ``length`` bytes that occur elsewhere.
 
+    ``last`` may lie beyond the last start that the text has room for.
     ``docs`` has id, content (a hash that tells rows of one id apart) and body. Samples are shuffled once, by
     name. However often a text is copied, its samples have many names, which go to different tasks.
     """
     key = f"id {dict(docs.dtypes)['id']}, content long"
     found = docs.where(F.octet_length("body") >= length).mapInArrow(
-        _samples(length), f"{key}, first long, last long, name long, around long")
-    alike = Window.partitionBy("name", "around")
+        _samples(length), f"{key}, place long, name long, around long")
+    order = Window.partitionBy("name").orderBy("around")
+    everywhere = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before, after = _neighbours("around", order)
     shared = written(
-        found.repartition("name")
-        .withColumn("copies", F.count("*").over(alike))
-        .withColumn("turn", F.row_number().over(alike.orderBy("first")))
-        .withColumn("named", F.count("*").over(Window.partitionBy("name")))
-        .where("copies > 1 or named > copies and turn = 1")
-        .select("id", "content", "first", "last", (F.col("copies") > 1).alias("whole"),
-                F.expr("named > copies and turn = 1").alias("unsure")), "shared-samples")
+        found.select("*", (before | after).alias("whole"), before.alias("again"),
+                     (F.first("around").over(everywhere) != F.last("around").over(everywhere)).alias("mixed"))
+        .where("whole or mixed")
+        .select("id", "content", F.greatest(F.col("place") - PERIOD + 1, F.lit(0)).alias("first"),
+                F.col("place").alias("last"), "whole", F.expr("mixed and not again").alias("unsure")), "shared-samples")
     unsure = written(shared.where("unsure").groupBy("id", "content")
                      .agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "unsure-samples")
     strings = (docs.join(unsure, _same(docs, unsure)).select(docs["id"], docs["content"], "body", "ranges")
                .dropDuplicates(["id", "content"])
                .mapInArrow(_strings(length), f"{key}, start long, one long, two long"))
-    single = (strings.withColumn("copies", F.count("*").over(Window.partitionBy("one", "two")))
-              .where("copies > 1").select("id", "content", F.col("start").alias("first"), F.col("start").alias("last")))
+    before, after = _neighbours("two", Window.partitionBy("one").orderBy("two"))
+    single = (strings.select("id", "content", F.col("start").alias("first"), F.col("start").alias("last"),
+                             (before | after).alias("repeated")).where("repeated").drop("repeated"))
     return shared.where("whole").select("id", "content", "first", "last").unionByName(single)
 
 
@@ -158,7 +165,7 @@ def remove_ranges(data: bytes, ranges: list[tuple[int, int]], length: int) -> tu
         if first > end:
             kept.append(data[at:first])
             runs += 1
-        end = max(end, last + length)
+        end = max(end, min(last + length, len(data)))
         at = end
     return b"".join([*kept, data[at:]]), runs
 
