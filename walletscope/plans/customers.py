@@ -305,14 +305,14 @@ def spend_concentration(tables: WalletTables, years=(2019, 2020)) -> DataFrame:
     shares are those of the ceil(p * n) largest yearly amounts; ``gini`` is the
     Gini coefficient of the yearly amounts (0 when all are equal).
     """
-    rows = _payments(tables, labels=())
+    rows = _payments(tables, labels=()).where(in_years("transaction_time", min(years), max(years)))
+    spend = (rows.groupBy(F.year("transaction_time").alias("_year"), "customer_id")
+             .agg(F.sum("charged_amount").alias("spend"))
+             .where(F.col("spend").isNotNull()).checkpoint())
     results = []
     for year in years:
-        spend = (rows.where(F.year("transaction_time") == year)
-                 .groupBy("customer_id").agg(F.sum("charged_amount").alias("spend"))
-                 .where(F.col("spend").isNotNull()).checkpoint())
-        one = concentration(spend, "spend", list(CONCENTRATION_TOP.values()),
-                            list(CONCENTRATION_TOP))
+        one = concentration(spend.where(F.col("_year") == year).drop("_year"), "spend",
+                            list(CONCENTRATION_TOP.values()), list(CONCENTRATION_TOP))
         results.append(one.select(F.lit(year).alias("year"), "*"))
     out = results[0]
     for other in results[1:]:

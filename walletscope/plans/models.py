@@ -25,7 +25,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletscope.functions.calendar import in_years
 from walletscope.operators.clustering import kmeans_fixed_point, nearest_center
 from walletscope.plans.reports import rfm_table
 from walletscope.plans.rows import PAYMENT, fact_rows, with_scenario
@@ -81,6 +80,16 @@ def rfm_kmeans_clusters(tables: WalletTables) -> DataFrame:
                          nearest_center(RFM_FEATURES, renumbered).alias("cluster"))
 
 
+def _daily(rows: DataFrame) -> DataFrame:
+    """Rows and amount per customer, day and category.
+
+    Distinct days and categories are counted over these few rows: each distinct count repeats its
+    input once before the shuffle.
+    """
+    return rows.groupBy("customer_id", F.to_date("transaction_time").alias("day"), "category").agg(
+        F.count(F.lit(1)).alias("num_rows"), F.sum("charged_amount").alias("amount"))
+
+
 def _days_to(end: dt.date, column: Column) -> Column:
     return F.datediff(F.lit(end), column)
 
@@ -94,11 +103,12 @@ HOLDOUT_MODULUS = 5
 
 def churn_features(tables: WalletTables) -> DataFrame:
     """Per 2019 customer: label (no successful row dated 2020) and 2019 behaviour."""
-    rows = fact_rows(tables).where(F.col("customer_id").isNotNull())
-    rows = with_scenario(tables, rows, ["category"])
-    day = F.to_date("transaction_time")
-    in_2019 = in_years("transaction_time", CHURN_TRAIN_YEAR)
-    in_2020 = in_years("transaction_time", CHURN_LABEL_YEAR)
+    rows = fact_rows(tables, time_years=(CHURN_TRAIN_YEAR, CHURN_LABEL_YEAR)).where(
+        F.col("customer_id").isNotNull())
+    rows = _daily(with_scenario(tables, rows, ["category"]))
+    day = F.col("day")
+    in_2019 = F.year(day) == CHURN_TRAIN_YEAR
+    in_2020 = F.year(day) == CHURN_LABEL_YEAR
     year_end = dt.date(CHURN_TRAIN_YEAR, 12, 31)
 
     def when_2019(c):
@@ -110,8 +120,8 @@ def churn_features(tables: WalletTables) -> DataFrame:
         F.max(when_2019(day)).alias("_last"),
         F.min(when_2019(day)).alias("_first"),
         F.count_distinct(when_2019(day)).alias("active_days"),
-        F.count(when_2019(F.lit(1))).alias("num_rows"),
-        F.coalesce(F.sum(when_2019(F.col("charged_amount"))), F.lit(0)).alias("total_amount"),
+        F.sum(when_2019(F.col("num_rows"))).alias("num_rows"),
+        F.coalesce(F.sum(when_2019(F.col("amount"))), F.lit(0)).alias("total_amount"),
         F.count_distinct(when_2019(F.col("category"))).alias("num_categories"))
     return (per_customer.where(F.col("_seen_2019") == 1)
             .select("customer_id",
@@ -186,10 +196,10 @@ CLV_FEATURES = ["recency_days", "active_days", "num_payments", "spend", "num_cat
 CLV_COLUMNS = ["customer_id", *CLV_FEATURES, "predicted_spend_next_year"]
 
 
-def _year_features(year: int, day: Column, amount: Column, category: Column,
-                   prefix: str) -> list[Column]:
-    """Aggregates of one calendar year's payments, as of the year's last day."""
-    inside = in_years("transaction_time", year)
+def _year_features(year: int, prefix: str) -> list[Column]:
+    """Aggregates of one calendar year's daily payments, as of the year's last day."""
+    day = F.col("day")
+    inside = F.year(day) == year
 
     def when_in(c):
         return F.when(inside, c)
@@ -198,9 +208,9 @@ def _year_features(year: int, day: Column, amount: Column, category: Column,
     return [
         _days_to(end, F.max(when_in(day))).alias(f"{prefix}recency_days"),
         F.count_distinct(when_in(day)).alias(f"{prefix}active_days"),
-        F.count(when_in(F.lit(1))).alias(f"{prefix}num_payments"),
-        F.coalesce(F.sum(when_in(amount)), F.lit(0)).alias(f"{prefix}spend"),
-        F.count_distinct(when_in(category)).alias(f"{prefix}num_categories"),
+        F.coalesce(F.sum(when_in(F.col("num_rows"))), F.lit(0)).alias(f"{prefix}num_payments"),
+        F.coalesce(F.sum(when_in(F.col("amount"))), F.lit(0)).alias(f"{prefix}spend"),
+        F.count_distinct(when_in(F.col("category"))).alias(f"{prefix}num_categories"),
         F.count_distinct(when_in(F.trunc(day, "month"))).alias(f"{prefix}active_months"),
     ]
 
@@ -248,13 +258,8 @@ def customer_lifetime_value(tables: WalletTables) -> DataFrame:
     """
     rows = fact_rows(tables, scenario=F.col("transaction_type") == PAYMENT,
                      time_years=(2019, 2020)).where(F.col("customer_id").isNotNull())
-    rows = with_scenario(tables, rows, ["category"])
-    day = F.to_date("transaction_time")
-    amount, category = F.col("charged_amount"), F.col("category")
-    per_customer = rows.groupBy("customer_id").agg(
-        F.max(day).alias("_last"),
-        *_year_features(2019, day, amount, category, "y19_"),
-        *_year_features(2020, day, amount, category, "y20_"))
+    per_customer = _daily(with_scenario(tables, rows, ["category"])).groupBy("customer_id").agg(
+        F.max("day").alias("_last"), *_year_features(2019, "y19_"), *_year_features(2020, "y20_"))
     # Scoring recency counts from the last payment of either year.
     per_customer = per_customer.withColumn(
         "y20_recency_days", _days_to(dt.date(2020, 12, 31), F.col("_last")))

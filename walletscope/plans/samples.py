@@ -122,10 +122,11 @@ def smallest_hashes(candidates: DataFrame, hint) -> DataFrame:
 @wallet_query
 def stratified_customer_sample(tables: WalletTables, seed: int = DEFAULT_SEED) -> DataFrame:
     """About 1% of paying customers per first-payment category, with all their kept rows."""
-    rows = fact_rows(tables).where(F.col("customer_id").isNotNull())
+    # Repeated rows change no stratum, so only the chosen customers' rows are de-duplicated.
+    rows = fact_rows(tables, distinct=False).where(F.col("customer_id").isNotNull())
     labelled = with_scenario(tables, rows, ["transaction_type", "category"])
     chosen = stratified_sample(customer_strata(labelled), seed, tables.spark)
-    return rows.join(chosen, "customer_id").select(*FACT_COLUMNS, "stratum")
+    return rows.join(chosen, "customer_id").select(*FACT_COLUMNS, "stratum").distinct()
 
 
 SAMPLES = {"stratified_customer_sample": stratified_customer_sample}

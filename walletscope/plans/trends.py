@@ -16,7 +16,7 @@ from walletscope.functions.arithmetic import ratio
 from walletscope.functions.calendar import epoch_day, in_years, month_index, month_start
 from walletscope.operators.profiling import binned_histogram, share_of_total
 from walletscope.operators.timeseries import (
-    component_pivot, index_to_base, period_columns, period_trend, running_total)
+    component_pivot, component_share, index_to_base, period_columns, period_trend, running_total)
 from walletscope.functions.text import percent_text
 from walletscope.plans.rows import PAYMENT, fact_rows, is_payment, with_scenario
 from walletscope.sources.tables import WalletTables, wallet_query
@@ -257,12 +257,12 @@ def platform_monthly_pivot(tables: WalletTables) -> DataFrame:
           for name, v in PLATFORM_COLUMNS.items()],
         F.count("transaction_id").alias("total_trans"))
     known = F.col("android_trans") + F.col("ios_trans") + F.col("web_trans")
-    return (pivot.withColumn("other_trans", F.col("total_trans") - known)
+    shares = {"android_trans": "android_share", "ios_trans": "ios_share", "web_trans": "web_share",
+              "other_trans": "other_share"}
+    pivot = pivot.withColumn("other_trans", F.col("total_trans") - known)
+    return (component_share(pivot, shares, "total_trans")
             .select("year", "month", "android_trans", "ios_trans", "web_trans", "other_trans",
-                    "total_trans",
-                    ratio("android_trans", "total_trans").alias("android_share"),
-                    ratio("ios_trans", "total_trans").alias("ios_share"),
-                    ratio("web_trans", "total_trans").alias("web_share"))
+                    "total_trans", "android_share", "ios_share", "web_share")
             .orderBy("year", "month"))
 
 
