@@ -133,7 +133,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     ``last`` may lie beyond the last start that the text has room for.
     ``docs`` has id, content (a hash that tells rows of one id apart) and body. Samples are shuffled once, by
-    name. However often a text is copied, its samples have many names, which go to different tasks.
+    name. However often a text is copied, its samples have many names, which go to different tasks. Strings
+    at the same place modulo ``PERIOD`` share a sample for every member of ``COVER``; that for 0 is enough.
     """
     key = f"id {dict(docs.dtypes)['id']}, content long"
     found = docs.where(F.octet_length("body") >= length).mapInArrow(
@@ -141,10 +142,12 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     order = Window.partitionBy("name").orderBy("around")
     everywhere = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before, after = _neighbours("around", order)
+    phase = F.col("place") % PERIOD
     shared = written(
         found.select("*", (before | after).alias("whole"), before.alias("again"),
-                     (F.first("around").over(everywhere) != F.last("around").over(everywhere)).alias("mixed"))
-        .where("whole or mixed")
+                     (F.first("around").over(everywhere) != F.last("around").over(everywhere)).alias("mixed"),
+                     F.min(phase).over(everywhere).alias("least"), F.max(phase).over(everywhere).alias("most"))
+        .where("(whole or mixed) and (least = 0 or least < most)")
         .select("id", "content", F.greatest(F.col("place") - PERIOD + 1, F.lit(0)).alias("first"),
                 F.col("place").alias("last"), "whole", F.expr("mixed and not again").alias("unsure")), "shared-samples")
     unsure = written(shared.where("unsure").groupBy("id", "content")
