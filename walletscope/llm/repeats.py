@@ -132,7 +132,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(id, content, first, last): the starts of strings of ``length`` bytes that occur elsewhere.
 
     ``last`` may lie beyond the last start that the text has room for.
-    ``docs`` has id, content (a hash that tells rows of one id apart) and body. Samples are shuffled once, by
+    ``docs`` has id, content (a hash that tells rows of one id apart, 0 for other rows) and body. Samples are shuffled once, by
     name. However often a text is copied, its samples have many names, which go to different tasks. Strings
     at the same place modulo ``PERIOD`` share a sample for every member of ``COVER``; that for 0 is enough.
     """
@@ -181,8 +181,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     and all its occurrences go. Texts are UTF-8; null ones are empty. ``rest`` is binary, as a cut
     may split a character. Rows that repeat id and text are copies of each other.
     """
-    body = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(body).alias("content"), body.alias("body"))
+    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("body"))
+    twice = written(rows.groupBy("id").count().where("count > 1")
+                    .select(F.col("id").alias("own"), F.lit(True).alias("again")), "repeated-ids")
+    rows = rows.join(twice, rows["id"].eqNullSafe(twice["own"]), "left").select(
+        "id", F.when(F.col("again"), F.xxhash64("body")).otherwise(0).alias("content"), "body")
     found = (repeated_ranges(rows, length).groupBy("id", "content")
              .agg(F.collect_set(F.struct("first", "last")).alias("ranges")))
     found = written(found, "repeated-ranges")
