@@ -26,7 +26,7 @@ from walletscope.llm.common import read_table, written
 
 LENGTH = 400
 #: Every difference modulo ``PERIOD`` is the difference of two members of ``COVER``.
-PERIOD, COVER = 133, (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
+PERIOD, COVER = 183, (0, 1, 3, 16, 23, 28, 42, 76, 82, 86, 119, 137, 154, 175)
 #: Places of a text looked at together.
 STEP = PERIOD * 4_096
 #: Odd factors of the two digests.
@@ -156,8 +156,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                .dropDuplicates(["id", "content"])
                .mapInArrow(_strings(length), f"{key}, start long, one long, two long"))
     before, after = _neighbours("two", Window.partitionBy("one").orderBy("two"))
-    single = (strings.select("id", "content", F.col("start").alias("first"), F.col("start").alias("last"),
-                             (before | after).alias("repeated")).where("repeated").drop("repeated"))
+    single = written(strings.select("id", "content", F.col("start").alias("first"), F.col("start").alias("last"),
+                                    (before | after).alias("repeated")).where("repeated").drop("repeated"),
+                     "repeated-strings")
     return shared.where("whole").select("id", "content", "first", "last").unionByName(single)
 
 
