@@ -14,7 +14,7 @@ Equal strings are neighbours in the sorted suffixes of all texts. A difference c
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,9 @@ from walletscope.llm.common import read_table, written
 
 LENGTH = 400
 #: Every difference modulo ``PERIOD`` is the difference of two members of ``COVER``.
-PERIOD, COVER = 183, (0, 1, 3, 16, 23, 28, 42, 76, 82, 86, 119, 137, 154, 175)
+PERIOD, COVER = 133, (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
+#: Parts that the samples are sorted in, by name; the disk holds one part at a time.
+PARTS = 2
 #: Places of a text looked at together.
 STEP = PERIOD * 4_096
 #: Odd factors of the two digests.
@@ -132,7 +134,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(id, content, first, last): the starts of strings of ``length`` bytes that occur elsewhere.
 
     ``last`` may lie beyond the last start that the text has room for.
-    ``docs`` has id, content (a hash that tells rows of one id apart, 0 for other rows) and body. Samples are shuffled once, by
+    ``docs`` has id, content (a hash that tells rows of one id apart, 0 for other rows) and body. Each sample is shuffled once, by
     name. However often a text is copied, its samples have many names, which go to different tasks. Strings
     at the same place modulo ``PERIOD`` share a sample for every member of ``COVER``; that for 0 is enough.
     """
@@ -143,13 +145,14 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     everywhere = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before, after = _neighbours("around", order)
     phase = F.col("place") % PERIOD
-    shared = written(
-        found.select("*", (before | after).alias("whole"), before.alias("again"),
+    shared = reduce(DataFrame.unionByName, [written(
+        found.where(F.pmod("name", F.lit(PARTS)) == part)
+        .select("*", (before | after).alias("whole"), before.alias("again"),
                      (F.first("around").over(everywhere) != F.last("around").over(everywhere)).alias("mixed"),
                      F.min(phase).over(everywhere).alias("least"), F.max(phase).over(everywhere).alias("most"))
         .where("(whole or mixed) and (least = 0 or least < most)")
         .select("id", "content", F.greatest(F.col("place") - PERIOD + 1, F.lit(0)).alias("first"),
-                F.col("place").alias("last"), "whole", F.expr("mixed and not again").alias("unsure")), "shared-samples")
+                F.col("place").alias("last"), "whole", F.expr("mixed and not again").alias("unsure")), "shared-samples") for part in range(PARTS)])
     unsure = written(shared.where("unsure").groupBy("id", "content")
                      .agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "unsure-samples")
     strings = (docs.join(unsure, _same(docs, unsure)).select(docs["id"], docs["content"], "body", "ranges")
