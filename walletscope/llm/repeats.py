@@ -151,18 +151,20 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                      (F.first("around").over(everywhere) != F.last("around").over(everywhere)).alias("mixed"),
                      F.min(phase).over(everywhere).alias("least"), F.max(phase).over(everywhere).alias("most"))
         .where("(whole or mixed) and (least = 0 or least < most)")
-        .select("id", "content", F.greatest(F.col("place") - PERIOD + 1, F.lit(0)).alias("first"),
-                F.col("place").alias("last"), "whole", F.expr("mixed and not again").alias("unsure")), "shared-samples") for part in range(PARTS)])
+        .select("id", "content", F.col("place").cast("int"), "whole", F.expr("mixed and not again").alias("unsure")),
+        "shared-samples") for part in range(PARTS)])
+    shared = shared.select("*", F.greatest(F.col("place") - PERIOD + 1, F.lit(0)).alias("first"),
+                           F.col("place").alias("last"))
     unsure = written(shared.where("unsure").groupBy("id", "content")
                      .agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "unsure-samples")
     strings = (docs.join(unsure, _same(docs, unsure)).select(docs["id"], docs["content"], "body", "ranges")
                .dropDuplicates(["id", "content"])
                .mapInArrow(_strings(length), f"{key}, start long, one long, two long"))
     before, after = _neighbours("two", Window.partitionBy("one").orderBy("two"))
-    single = written(strings.select("id", "content", F.col("start").alias("first"), F.col("start").alias("last"),
-                                    (before | after).alias("repeated")).where("repeated").drop("repeated"),
-                     "repeated-strings")
-    return shared.where("whole").select("id", "content", "first", "last").unionByName(single)
+    single = written(strings.select("id", "content", F.col("start").cast("int"), (before | after).alias("repeated"))
+                     .where("repeated").drop("repeated"), "repeated-strings")
+    return shared.where("whole").select("id", "content", "first", "last").unionByName(
+        single.select("id", "content", F.col("start").alias("first"), F.col("start").alias("last")))
 
 
 def remove_ranges(data: bytes, ranges: list[tuple[int, int]], length: int) -> tuple[bytes, int]:
