@@ -35,6 +35,26 @@ def test_values_keep_their_format_and_others_stay(spark):
     assert out != {r.doc_id: r.text for r in P.pseudonymize(docs, "other").collect()}
 
 
+def alone_and_paired(spark, values):
+    """Pseudonym of each value alone, and texts of each pair with what they should become."""
+    pairs = [(a, b) for a in values for b in values]
+    docs = spark.createDataFrame([(t,) for t in [*values, *map(" ".join, pairs)]], "text string").coalesce(1)
+    out = [r.text for r in P.pseudonymize(docs, "k").collect()]
+    alone = dict(zip(values, out))
+    return alone, [(" ".join(p), got, f"{alone[p[0]]} {alone[p[1]]}") for p, got in zip(pairs, out[len(values):])]
+
+
+def test_phone_numbers_end_before_the_next_value(spark):
+    # Numbers made up for this test.
+    phones = ["+1 (826) 555-4081", "+1 826 555 4081", "+44 20 7946 0958", "+33 1 23 45 67 89", "+49 30 901820"]
+    alone, pairs = alone_and_paired(spark, phones + VALUES)
+    assert all(alone[p] != p for p in phones)
+    assert [x for x in pairs if x[0].startswith("+") and x[1] != x[2]] == []
+    rest = [(p, n) for p in phones[:4] for n in ("190", "7", "2024 12")]
+    docs = spark.createDataFrame([(f"{p} {n}",) for p, n in rest], "text string").coalesce(1)
+    assert [r.text for r in P.pseudonymize(docs, "k").collect()] == [f"{alone[p]} {n}" for p, n in rest]
+
+
 def test_permutations_are_one_to_one(spark):
     days = spark.range(0, 270 * 270, 9).select(P.permute_number(F.col("id"), F.lit("k"), 270).alias("p"))
     assert days.distinct().count() == 8100 and days.where("p < 0 or p >= 72900").count() == 0

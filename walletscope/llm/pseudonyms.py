@@ -24,9 +24,15 @@ EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++"
 HEX_KEY = r"(?<!\w)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)"
 DATE = r"(?<![\w.])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
-PHONE = r"(?<![\w+])\+\d[\d ()-]{7,20}\d(?!\w)"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w])"
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
+CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w])"
+#: Phone numbers end with the digit groups of their country, others before a value of another form.
+COUNTRY_DIGITS = {8: "4[57]|65", 9: "27|3[134]|351|4[18]|61", 10: "[17]|44|52|9[0-2]"}
+USUAL_CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)"
+PHONE = (r"(?<![\w+])\+(?:(?:\d{1,3} ?\(\d{3}\) ?\d{3}[ -]?\d{4}|"
+         + "|".join(rf"(?:{codes})(?:[ ()-]{{0,3}}\d){{{n}}}" for n, codes in COUNTRY_DIGITS.items()) + r")(?!-?\w)"
+         + "".join(rf"|\d(?:(?! (?:{'|'.join(others)}))[\d ()-]){{7,20}}\d(?!\w)" for others in (
+             (EMAIL, HEX_KEY, DATE, ADDRESS, SOCIAL, USUAL_CARD), (EMAIL, HEX_KEY, DATE, ADDRESS))) + ")")
 ACCOUNT = r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]){11,30}(?!\w)"
 FORMS = "|".join((EMAIL, HEX_KEY, DATE, ADDRESS, PHONE, CARD, SOCIAL, ACCOUNT))
 
