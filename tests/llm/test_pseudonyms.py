@@ -55,6 +55,23 @@ def test_phone_numbers_end_before_the_next_value(spark):
     assert [r.text for r in P.pseudonymize(docs, "k").collect()] == [f"{alone[p]} {n}" for p, n in rest]
 
 
+def test_cards_and_accounts_end_where_their_checks_hold(spark):
+    # Numbers made up for this test.
+    cards = ["4532015112830366", "4532 0151 1283 0366", "4532-0151-1283-0366", "3782 822463 10005", "45 3201 5112 830366"]
+    alone, pairs = alone_and_paired(spark, cards + VALUES)
+    assert all(alone[c] != c and luhn(alone[c]) for c in cards)
+    assert [x for x in pairs if x[1] != x[2]] == []
+    forms = ["{} 123", "123 {}", "{} EUR 500", "AB12 {}", "DE88370400440532013000 {} 7", "4532015112830367 {}",
+             "1 22 333 " * 700 + "{} 5"]
+    values = [cards[0], cards[1], "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"]
+    docs = spark.createDataFrame([(f.format(v),) for f in forms for v in values], "text string").coalesce(1)
+    out = [r.text for r in P.pseudonymize(docs, "k").collect()]
+    want = [(f, v) for f in forms for v in values]
+    assert [w for w, got in zip(want, out) if len(w[0]) < 99 and got != w[0].format(alone[w[1]])] == []
+    assert [w[1] for w, got in zip(want, out) if not got.endswith(w[0].format(alone[w[1]])[-len(alone[w[1]]) - 2:])
+            and len(w[0]) > 99] == []
+
+
 def test_permutations_are_one_to_one(spark):
     days = spark.range(0, 270 * 270, 9).select(P.permute_number(F.col("id"), F.lit("k"), 270).alias("p"))
     assert days.distinct().count() == 8100 and days.where("p < 0 or p >= 72900").count() == 0

@@ -8,6 +8,8 @@ never share one, and a value has the same one in every document. All of it is co
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,6 @@ HEX_KEY = r"(?<!\w)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)"
 DATE = r"(?<![\w.])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w])"
 #: Phone numbers end with the digit groups of their country, others before a value of another form.
 COUNTRY_DIGITS = {8: "4[57]|65", 9: "27|3[134]|351|4[18]|61", 10: "[17]|44|52|9[0-2]"}
 USUAL_CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)"
@@ -33,8 +34,26 @@ PHONE = (r"(?<![\w+])\+(?:(?:\d{1,3} ?\(\d{3}\) ?\d{3}[ -]?\d{4}|"
          + "|".join(rf"(?:{codes})(?:[ ()-]{{0,3}}\d){{{n}}}" for n, codes in COUNTRY_DIGITS.items()) + r")(?!-?\w)"
          + "".join(rf"|\d(?:(?! (?:{'|'.join(others)}))[\d ()-]){{7,20}}\d(?!\w)" for others in (
              (EMAIL, HEX_KEY, DATE, ADDRESS, SOCIAL, USUAL_CARD), (EMAIL, HEX_KEY, DATE, ADDRESS))) + ")")
-ACCOUNT = r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]){11,30}(?!\w)"
-FORMS = "|".join((EMAIL, HEX_KEY, DATE, ADDRESS, PHONE, CARD, SOCIAL, ACCOUNT))
+CARD = r"\d(?:[ -]?\d){12,18}"
+ACCOUNT = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]){11,30}"
+#: Countries by the length of their bank account numbers.
+ACCOUNT_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+USUAL = "|".join((USUAL_CARD, *(rf"(?:{codes})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in ACCOUNT_COUNTRIES.items())))
+#: Groups of digits and capitals up to a value of another form: where cards and accounts in them end, only the checks tell.
+RUN = (r"(?<!\w)(?=(?<!-)\d(?:[ -]?\d){12}|[A-Z]{2}\d\d(?: ?[A-Z0-9]){11})[A-Z0-9]++(?!\w)"
+       rf"(?:[ -](?!{'|'.join((EMAIL, HEX_KEY, DATE, ADDRESS, SOCIAL))})[A-Z0-9]++(?!\w))*+")
+FORMS = "|".join((EMAIL, HEX_KEY, DATE, ADDRESS, PHONE, SOCIAL, RUN))
+#: Most groups of one value, and groups of a run put together at a time.
+MOST_GROUPS, CHUNK_GROUPS = 34, 1_000
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _noise(key: Column, turn: Column, half: Column) -> Column:
@@ -92,20 +111,67 @@ def account_remainder(account: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(moved)), F.lit(0), add)
 
 
+def _bare(value: Column) -> Column:
+    return F.regexp_replace(value, "[ -]", "")
+
+
 def _card(value: Column, key: Column) -> Column:
-    digits = lambda c: F.regexp_replace(c, "[ -]", "")
     payload = permute_text(F.substring(value, F.lit(1), F.length(value) - 1), key)
-    last = lambda body: F.concat(body, ((10 - luhn_remainder(F.concat(digits(body), F.lit("0")))) % 10).cast("string"))
-    return F.when(luhn_remainder(digits(value)) == 0, F.transform(F.array(payload), last)[0]).otherwise(value)
+    return _let(payload, lambda body: F.concat(
+        body, ((10 - luhn_remainder(F.concat(_bare(body), F.lit("0")))) % 10).cast("string")))
 
 
 def _account(value: Column, key: Column) -> Column:
-    bare = lambda c: F.regexp_replace(c, " ", "")
     rest = permute_text(F.substring(value, F.lit(5), F.length(value)), key)
     country = F.substring(value, 1, 2)
-    checked = lambda body: F.concat(country, F.lpad(
-        (98 - account_remainder(F.concat(country, F.lit("00"), bare(body)))).cast("string"), 2, "0"), body)
-    return F.when(account_remainder(bare(value)) == 1, F.transform(F.array(rest), checked)[0]).otherwise(value)
+    return _let(rest, lambda body: F.concat(country, F.lpad(
+        (98 - account_remainder(F.concat(country, F.lit("00"), _bare(body)))).cast("string"), 2, "0"), body))
+
+
+def _run(value: Column, key: Column) -> Column:
+    """A match of ``RUN`` with pseudonyms for its valid cards and accounts.
+
+    Values in their usual groups come first, then the longest valid ones in any groups.
+    """
+    valid = lambda v: (F.when(v.rlike(f"^{CARD}$"), luhn_remainder(_bare(v)) == 0)
+                       .when(v.rlike(f"^{ACCOUNT}$"), account_remainder(_bare(v)) == 1).otherwise(False))
+    joined = lambda groups, i, n: F.regexp_replace(F.array_join(F.slice(groups, i, n), ""), "[ -]$", "")
+
+    def first(groups: Column, i: Column, fits: Callable[[Column, Column], Column]) -> Column:
+        """Number of groups of the first value that fits among those starting at group ``i``, or 0."""
+        lengths = F.sequence(F.least(F.lit(MOST_GROUPS), F.size(groups) - i + 1), F.lit(1))
+        starts = F.element_at(groups, i).rlike(r"^[A-Z]{2}\d\d") | (F.element_at(groups, i).rlike(r"^\d") & (
+            (i == 1) | ~F.element_at(groups, F.greatest(i - 1, F.lit(1))).endswith("-")))
+        found = F.filter(lengths, lambda n: _let(joined(groups, i, n), lambda v: fits(v, n)))
+        return F.when(starts, F.coalesce(F.get(found, F.lit(0)), F.lit(0))).otherwise(0)
+
+    def replaced(groups: Column, sizes: Column) -> Column:
+        def add(done: Column, i: Column) -> Column:
+            n = F.element_at(sizes, i)
+            name = _let(joined(groups, i, n), lambda v: F.when(v.rlike("^[A-Z]"), _account(v, key)).otherwise(_card(v, key)))
+            gap = F.regexp_extract(F.element_at(groups, i + n - 1), "[ -]$", 0)
+            return (F.when(i < done["next"], done)
+                    .when(n > 0, F.struct((i + n).alias("next"), F.concat(done["text"], name, gap).alias("text")))
+                    .otherwise(F.struct((i + 1).alias("next"), F.concat(done["text"], F.element_at(groups, i)).alias("text"))))
+
+        def chunk(done: Column, start: Column) -> Column:
+            places = F.sequence(start, F.least(start + CHUNK_GROUPS - 1, F.size(groups)))
+            return _let(F.aggregate(places, F.struct(done["next"].alias("next"), F.lit("").alias("text")), add),
+                        lambda part: F.struct(part["next"].alias("next"),
+                                              F.concat(done["texts"], F.array(part["text"])).alias("texts")))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups), F.lit(CHUNK_GROUPS)),
+                           F.struct(F.lit(1).alias("next"), F.array().cast("array<string>").alias("texts")),
+                           chunk, lambda done: F.array_join(done["texts"], ""))
+
+    def resolved(groups: Column) -> Column:
+        places = F.sequence(F.lit(1), F.size(groups))
+        usual = F.transform(places, lambda i: first(groups, i, lambda v, n: v.rlike(f"^(?:{USUAL})$") & valid(v)))
+        free = lambda sizes, i, n: ~F.exists(F.slice(sizes, i + 1, n - 1), lambda size: size > 0)
+        return _let(usual, lambda sizes: _let(F.transform(places, lambda i: F.when(
+            F.element_at(sizes, i) > 0, F.element_at(sizes, i)).otherwise(
+                first(groups, i, lambda v, n: valid(v) & free(sizes, i, n)))), lambda all_sizes: replaced(groups, all_sizes)))
+
+    return _let(F.regexp_extract_all(value, F.lit("[A-Z0-9]+[ -]?"), F.lit(0)), resolved)
 
 
 def _address(value: Column, key: Column) -> Column:
@@ -129,7 +195,7 @@ def _date(value: Column, key: Column) -> Column:
 
 
 def pseudonym(value: Column, key: Column) -> Column:
-    """Pseudonym of one match of ``FORMS``; a value that is not valid stays as it is."""
+    """One match of ``FORMS`` with its pseudonym; a value that is not valid stays as it is."""
     whole = lambda form: value.rlike(f"^(?:{form})$")
     domain = F.substring_index(value, "@", -1)
     name = F.substring_index(value, "@", 1)
@@ -142,8 +208,7 @@ def pseudonym(value: Column, key: Column) -> Column:
             .when(value.startswith("+"), F.concat(F.substring(value, 1, 2), permute_text(
                 F.substring(value, F.lit(3), F.length(value)), key)))
             .when(whole(SOCIAL), permute_text(value, key))
-            .when(whole(CARD), _card(value, key))
-            .otherwise(_account(value, key)))
+            .otherwise(_run(value, key)))
 
 
 def pseudonymize(docs: DataFrame, key: str, text_column: str = "text",
