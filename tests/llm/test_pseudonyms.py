@@ -67,9 +67,23 @@ def test_cards_and_accounts_end_where_their_checks_hold(spark):
     docs = spark.createDataFrame([(f.format(v),) for f in forms for v in values], "text string").coalesce(1)
     out = [r.text for r in P.pseudonymize(docs, "k").collect()]
     want = [(f, v) for f in forms for v in values]
-    assert [w for w, got in zip(want, out) if len(w[0]) < 99 and got != w[0].format(alone[w[1]])] == []
-    assert [w[1] for w, got in zip(want, out) if not got.endswith(w[0].format(alone[w[1]])[-len(alone[w[1]]) - 2:])
-            and len(w[0]) > 99] == []
+    # some of the many numbers of the last form pass the check by chance
+    assert [w for w, got in zip(want, out) if w[0] != forms[-1] and got != w[0].format(alone[w[1]])] == []
+    assert all(got.endswith(f" {alone[v]} 5") for got, v in zip(out[-len(values):], values))
+
+
+def test_mail_addresses_in_any_script(spark):
+    # Addresses made up for this test.
+    mails = ["ana@müller.example", "muñoz.34@mail7.example", "žş@mail.example", "ü@mail.example", "иван@почта.example",
+             "用户@例子.example", "ana@例子1.example"]
+    texts = [*mails, "请联系ana@mail.example和4532015112830366", "ana@mail.example", "4532015112830366"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    *out, joined, mail, card = [r.text for r in P.pseudonymize(docs, "k").collect()]
+    for old, new in zip(mails, out):
+        (name, domain), (fresh, same) = old.split("@"), new.split("@")
+        assert domain == same and len(name) == len(fresh) and name != fresh, new
+        assert all(a.isalpha() == b.isalpha() and a.islower() == b.islower() for a, b in zip(name, fresh)), new
+    assert joined == f"请联系{mail}和{card}"
 
 
 def test_permutations_are_one_to_one(spark):

@@ -8,6 +8,8 @@ never share one, and a value has the same one in every document. All of it is co
 
 from __future__ import annotations
 
+import unicodedata
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +24,11 @@ ROUNDS = 8
 FIRST_DAY, DAY_ROOT = "1900-01-01", 270
 
 # Forms of personal data, tried in this order at each place of a text.
-EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++"
+# Scripts without spaces between words: a name in another script begins where they end.
+UNSPACED = "".join(rf"\p{{Is{name}}}" for name in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+SPACED = rf"\w[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]"
+EMAIL = (rf"(?:(?<![{SPACED}.+-])[{SPACED}.+-]++|(?=[{UNSPACED}])(?<![{UNSPACED}{SPACED}.+-])[{UNSPACED}_.+-]++)"
+         rf"@(?=[{UNSPACED}{SPACED}-]++\.[{UNSPACED}{SPACED}-])(?:[{SPACED}-]++(?:\.[{SPACED}-]++)*+)?+")
 HEX_KEY = r"(?<!\w)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)"
 DATE = r"(?<![\w.])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
@@ -51,6 +57,19 @@ FORMS = "|".join((EMAIL, HEX_KEY, DATE, ADDRESS, PHONE, SOCIAL, RUN))
 MOST_GROUPS, CHUNK_GROUPS = 34, 1_000
 
 
+def _alphabets() -> list[str]:
+    """Letters and digits beyond ASCII, up to U+FFFF, that may stand for each other: of one kind and code page."""
+    found = defaultdict(str)
+    for code in range(128, 65_536):
+        kind = unicodedata.category(chr(code))
+        if kind[0] in "LN":
+            found[kind, code >> 8] += chr(code)
+    return list(found.values())
+
+
+ALPHABETS = " ".join(_alphabets())
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once."""
     return F.transform(F.array(value), body)[0]
@@ -60,19 +79,26 @@ def _noise(key: Column, turn: Column, half: Column) -> Column:
     return F.sha2(F.concat_ws("\n", key, turn.cast("string"), half.cast("string")), 256)
 
 
-def permute_text(value: Column, key: Column, letters: int = 26) -> Column:
+def permute_text(value: Column, key: Column, letters: int = 26, all_scripts: bool = False) -> Column:
     """Permute the digits and the first ``letters`` letters of texts of two or more characters.
 
-    Each character moves within its kind, and everything else stays in its place.
+    Each character moves within its kind, and everything else stays in its place. With ``all_scripts``,
+    letters and digits beyond ASCII move within their alphabet.
     """
+    def other(c: Column, step: Column) -> Column:
+        own = F.filter(F.split(F.lit(ALPHABETS), " "), lambda letters: letters.contains(c))
+        return _let(F.coalesce(F.get(own, F.lit(0)), c), lambda letters: F.substring(
+            letters, (F.position(c, letters) - 1 + step) % F.length(letters) + 1, F.lit(1)))
+
     def moved(text: Column, noise: Column) -> Column:
         def one(i: Column) -> Column:
             c = F.substring(text, i, F.lit(1))
             code = F.ascii(c)
             step = F.conv(F.substring(noise, 2 * F.pmod(i - 1, F.lit(32)) + 1, F.lit(2)), 16, 10).cast("int")
             turn = lambda first, size: F.char((code - first + step) % size + first)
-            return (F.when(code.between(48, 57), turn(48, 10)).when(code.between(97, 96 + letters), turn(97, letters))
-                    .when(code.between(65, 64 + letters), turn(65, letters)).otherwise(c))
+            out = (F.when(code.between(48, 57), turn(48, 10)).when(code.between(97, 96 + letters), turn(97, letters))
+                   .when(code.between(65, 64 + letters), turn(65, letters)))
+            return (out.when(code > 127, other(c, step)) if all_scripts else out).otherwise(c)
         return F.array_join(F.transform(F.sequence(F.lit(1), F.length(text)), one), "")
 
     middle = F.floor(F.length(value) / 2).cast("int")
@@ -200,8 +226,8 @@ def pseudonym(value: Column, key: Column) -> Column:
     domain = F.substring_index(value, "@", -1)
     name = F.substring_index(value, "@", 1)
     return (F.when(value.contains("@"), F.concat(
-                F.when(F.length(name) > 1, permute_text(name, key)).otherwise(
-                    F.substring(permute_text(F.concat(name, F.lit("0")), key), 1, 1)), F.lit("@"), domain))
+                F.when(F.length(name) > 1, permute_text(name, key, all_scripts=True)).otherwise(
+                    F.substring(permute_text(F.concat(name, F.lit("0")), key, all_scripts=True), 1, 1)), F.lit("@"), domain))
             .when(whole(HEX_KEY), permute_text(value, key, letters=6))
             .when(whole(DATE), _date(value, key))
             .when(whole(ADDRESS), _address(value, key))
