@@ -48,6 +48,20 @@ def test_planted_items_are_found_and_others_left(spark):
     assert C.drop_contaminated(docs.limit(0), tests).count() == 0
 
 
+def test_items_with_one_changed_word_are_found():
+    rng = random.Random(8)
+    items, sentence = made_items(rng, 40)
+    items = [(i, f"{t} {sentence(12)}") for i, t in items]
+    index = C.ItemIndex(tuple(items))
+    for n, (i, text) in enumerate(items):
+        words = C.words_of(text)
+        for place in {len(words) - 6, len(words) // 2}:
+            edited = [*words[:place], "changed", *words[place + 1:]]
+            terms = {index.terms[w] for w in edited if w in index.terms}
+            if index.ids.index(i) in dict(index.search(list(terms))):
+                assert i in [m["item_id"] for m in index.matches([edited])[0]], (n, place)
+
+
 def test_indexes_of_a_large_benchmark_add_up(spark, sf_dir, monkeypatch):
     rows = lambda: sorted(tuple(r)[:2] for r in C.contaminated_documents(spark, sf_dir).collect())
     whole = rows()

@@ -3,7 +3,7 @@
 The items are the indexed documents and every passage of a training text is a query. An item's
 scores are divided by its score for its own text, so one threshold serves all items. Block-max
 bounds rule out most passages at once; block-max WAND retrieves all items above the threshold for
-the others, and word sequences of the item's question and answer confirm each of them.
+the others, and word sequences of the whole item, or of its question and answer, confirm each of them.
 """
 
 from __future__ import annotations
@@ -45,8 +45,12 @@ def shingles(words: list[str], size: int) -> set[tuple[str, ...]]:
 
 
 def overlap(part: list[str], passage: list[str]) -> float:
-    """Share of the part's five-word sequences in the passage (a shorter part counts as one)."""
-    size = min(SHINGLE_WORDS, len(part))
+    """Share of the part's word sequences in the passage.
+
+    Sequences have five words, in short parts fewer, so that one changed word costs a fifth at most
+    from eleven words on. Pairs are the shortest, as they still tell the order of words.
+    """
+    size = min(SHINGLE_WORDS, len(part), max(2, (len(part) + 1) // 6))
     if not size:
         return 1.0
     own = shingles(part, size)
@@ -69,7 +73,7 @@ class ItemIndex:
         self.postings: list[tuple[list[int], list[float]]] = []
         for n, (_, text, words) in enumerate(bags):
             *question, answer = [s for s in SENTENCE_END.split(text.strip()) if words_of(s)]
-            self.parts.append((words_of(" ".join(question)) or words_of(answer), words_of(answer)))
+            self.parts.append((words, words_of(" ".join(question)) or words_of(answer), words_of(answer)))
             weights = {w: log(1 + (len(bags) - held[w] + 0.5) / (held[w] + 0.5)) * k * (K1 + 1)
                        / (k + K1 * (1 - B + B * len(words) / mean)) for w, k in Counter(words).items()}
             whole = sum(weights.values())
@@ -162,9 +166,9 @@ class ItemIndex:
             words = None
             for item, score in self.search(terms):
                 words = words or texts[text][start:(passage + 2) * self.longest]
-                question, answer = (overlap(part, words) for part in self.parts[item])
+                whole, question, answer = (overlap(part, words) for part in self.parts[item])
                 known = best[text].get(item)
-                if min(question, answer) >= OVERLAP and (not known or known["score"] < score):
+                if max(whole, min(question, answer)) >= OVERLAP and (not known or known["score"] < score):
                     best[text][item] = {"item_id": self.ids[item], "score": float(score),
                                         "question": question, "answer": answer}
         return [[found[i] for i in sorted(found)] for found in best]
