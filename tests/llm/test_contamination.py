@@ -63,7 +63,7 @@ def test_items_with_one_changed_word_are_found():
 
 
 def test_indexes_of_a_large_benchmark_add_up(spark, sf_dir, monkeypatch):
-    rows = lambda: sorted(tuple(r)[:2] for r in C.contaminated_documents(spark, sf_dir).collect())
+    rows = lambda: sorted((r.doc_id, r.item_id, round(r.score, 6)) for r in C.contaminated_documents(spark, sf_dir).collect())
     whole = rows()
     monkeypatch.setattr(C, "INDEX_ITEMS", 15)
     assert whole and rows() == whole

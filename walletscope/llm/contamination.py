@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import repeat
 from math import log
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletscope.llm.common import read_table
+from walletscope.llm.common import read_table, written
 
 #: Share of its own score that an item must reach, and share of word sequences that must agree.
 THRESHOLD, OVERLAP = 0.75, 0.8
@@ -33,6 +34,8 @@ K1, B = 1.2, 0.75
 
 WORDS = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
+#: Number of items with words, their mean length, and the number of items that hold each word.
+Totals = tuple[int, float, tuple[tuple[str, int], ...]]
 MATCHES = "array<struct<item_id: long, score: double, question: double, answer: double>>"
 
 
@@ -58,23 +61,29 @@ def overlap(part: list[str], passage: list[str]) -> float:
 
 
 class ItemIndex:
-    """BM25 postings of test items with the largest weight of each term per block of items."""
+    """BM25 postings of test items with the largest weight of each term per block of items.
 
-    def __init__(self, items: tuple[tuple[int, str], ...], blocks: int = 64):
+    ``totals`` are those of the whole benchmark if ``items`` are a part of it.
+    """
+
+    def __init__(self, items: tuple[tuple[int, str], ...], totals: Totals | None = None, blocks: int = 64):
         bags = [(i, text, words_of(text)) for i, text in items]
         bags = [x for x in bags if x[2]]
-        held = Counter(w for _, _, words in bags for w in set(words))
+        if totals:
+            count, mean, held = totals[0], totals[1], dict(totals[2])
+        else:
+            count, mean = len(bags), sum(len(words) for _, _, words in bags) / max(1, len(bags))
+            held = Counter(w for _, _, words in bags for w in set(words))
         # items with the same frequent words side by side keep the bounds of their block low
         bags.sort(key=lambda x: (sorted(set(x[2]), key=lambda w: (-held[w], w))[:3], x[0]))
         self.ids = [i for i, _, _ in bags]
         self.parts = []
-        mean = sum(len(words) for _, _, words in bags) / max(1, len(bags))
         self.terms: dict[str, int] = {}
         self.postings: list[tuple[list[int], list[float]]] = []
         for n, (_, text, words) in enumerate(bags):
             *question, answer = [s for s in SENTENCE_END.split(text.strip()) if words_of(s)]
             self.parts.append((words, words_of(" ".join(question)) or words_of(answer), words_of(answer)))
-            weights = {w: log(1 + (len(bags) - held[w] + 0.5) / (held[w] + 0.5)) * k * (K1 + 1)
+            weights = {w: log(1 + (count - held[w] + 0.5) / (held[w] + 0.5)) * k * (K1 + 1)
                        / (k + K1 * (1 - B + B * len(words) / mean)) for w, k in Counter(words).items()}
             whole = sum(weights.values())
             for w, weight in weights.items():
@@ -175,18 +184,18 @@ class ItemIndex:
 
 
 @lru_cache(maxsize=4)
-def _index(items: tuple[tuple[int, str], ...]) -> ItemIndex:
-    return ItemIndex(items)
+def _index(items: tuple[tuple[int, str], ...], totals: Totals | None) -> ItemIndex:
+    return ItemIndex(items, totals)
 
 
-def matches_column(text: Column, items: tuple[tuple[int, str], ...]) -> Column:
+def matches_column(text: Column, items: tuple[tuple[int, str], ...], totals: Totals | None = None) -> Column:
     """Array column of the test items that each whole text contains."""
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()),
                                ("question", pa.float64()), ("answer", pa.float64())]))
 
     @F.arrow_udf(MATCHES)
     def matches(texts: pa.Array) -> pa.Array:
-        index, out, chunk, size = _index(items), [], [], 0
+        index, out, chunk, size = _index(items, totals), [], [], 0
         for text in texts:
             chunk.append(words_of(text.as_py()))
             size += len(chunk[-1])
@@ -198,19 +207,35 @@ def matches_column(text: Column, items: tuple[tuple[int, str], ...]) -> Column:
     return matches(text)
 
 
+def _totals(items: DataFrame) -> Callable[[int], Totals]:
+    """Totals over all ``items`` (columns part and t) for each part, with the words of that part only."""
+    @F.arrow_udf("array<string>")
+    def split(texts: pa.Array) -> pa.Array:
+        return pa.array([words_of(t.as_py()) for t in texts], pa.list_(pa.string()))
+
+    bags = written(items.select("part", split("t").alias("words")).where("size(words) > 0"), "benchmark-words")
+    count, mean = bags.agg(F.count("*"), F.avg(F.size("words"))).first()
+    held = written(bags.select("part", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+                   .agg(F.count("*").alias("held"), F.collect_set("part").alias("parts")), "benchmark-totals")
+    return lambda part: (count, mean or 1.0, tuple(sorted(
+        (r.word, r.held) for r in held.where(F.array_contains("parts", part)).collect())))
+
+
 def with_matches(docs: DataFrame, items: DataFrame, column: str, text_column: str = "text",
                  item_column: str = "item_id", item_text: str = "text") -> DataFrame:
     """``docs`` with the array ``column`` of the test items that each text contains.
 
     Items go into indexes of ``INDEX_ITEMS`` each, so what a task holds is bounded for a benchmark
-    of any size. Items without words match nothing; null and empty texts contain nothing.
+    of any size. Scores are those of one index, as all take the totals of the whole benchmark. Items without words match nothing; null and empty texts contain nothing.
     """
     bare = items.select(F.col(item_column).cast("long").alias("i"), F.col(item_text).alias("t")).where("t is not null")
     parts = -(-bare.count() // INDEX_ITEMS)
+    bare = bare.withColumn("part", F.pmod(F.xxhash64("i", "t"), F.lit(parts)).cast("int"))
+    totals = _totals(bare) if parts > 1 else lambda part: None
     found = [F.array().cast(MATCHES)]
     for part in range(parts):
-        rows = bare.where(F.pmod(F.xxhash64("i", "t"), F.lit(parts)) == part).collect()
-        found.append(matches_column(F.col(text_column), tuple(sorted(((r.i, r.t) for r in rows), key=str))))
+        rows = bare.where(F.col("part") == part).collect()
+        found.append(matches_column(F.col(text_column), tuple(sorted(((r.i, r.t) for r in rows), key=str)), totals(part)))
     return docs.withColumn(column, F.concat(*found))
 
 
