@@ -91,3 +91,12 @@ def test_documents_group_and_one_of_each_stays(spark):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted(
         [*set(want.values()), None], key=str)
     assert S.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_id_both_stay(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(60))
+    rows = [(1, text("a")), (7, text("a")), (7, text("b")), (8, text("c")), (8, text("d")), (8, text("d")), (9, text("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("fp", F.lit("clash"))
+    kept = S.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [rows[0], rows[2], rows[3], rows[4]]

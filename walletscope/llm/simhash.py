@@ -160,13 +160,14 @@ def near_fingerprints(fingerprints: DataFrame, distance: int = 4) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """(id, fp, component_id) per document: its SimHash and the smallest id it is linked to.
+    """(id, fp, component_id, first_fp) per document: its SimHash and the smallest id it is linked to.
 
     Documents link when their fingerprints differ in at most ``distance`` bits, and components
     follow links through any number of documents. Equal fingerprints meet in one group before any
     search, so a text copied a million times is searched once. Null and empty texts have
     fingerprint 0 and link like any other. A null id never names a component; where all ids of a
-    group are null, component_id is null. Repeated rows keep their own result rows.
+    group are null, component_id is null. Repeated rows keep their own result rows. ``first_fp`` is a
+    fingerprint of the smallest id in the component, which tells components apart that share an id.
     """
     prints = written(docs.select(F.col(id_column).alias("id"),
                                  simhash_column(F.col(text_column), shingle_words).alias("fp")),
@@ -174,12 +175,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     groups = written(prints.groupBy("fp").agg(F.min("id").alias("first_id")), "simhash-groups")
     found = connected_components(near_fingerprints(groups.select("fp"), distance), "a", "b")
     linked = found.join(groups, found.node == groups.fp).select("fp", "first_id", "component")
-    lowest = linked.groupBy("component").agg(F.min("first_id").alias("lowest"))
+    lowest = linked.groupBy("component").agg(F.min(F.when(
+        F.col("first_id").isNotNull(), F.struct("first_id", "fp"))).alias("lowest"))
     moved = written(linked.join(lowest, "component").select("fp", "lowest"), "simhash-linked")
     ids = written(groups.join(moved, "fp", "left")
-                  .select("fp", F.coalesce("lowest", "first_id").alias("component_id")),
+                  .select("fp", F.coalesce("lowest", F.struct("first_id", "fp")).alias("lowest"))
+                  .select("fp", F.col("lowest.first_id").alias("component_id"), F.col("lowest.fp").alias("first_fp")),
                   "simhash-components")
-    return prints.join(ids, "fp").select("id", "fp", "component_id")
+    return prints.join(ids, "fp").select("id", "fp", "component_id", "first_fp")
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,16 +196,20 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate component, the one with the smallest id.
 
-    Rows without an id stay, as they can't be told apart. Of rows that repeat a kept id, one stays.
+    Rows without an id stay, as they can't be told apart. Different texts may share an id: each
+    component keeps one row, whatever the other rows with its id are.
     """
     found = near_duplicates(docs.where(F.col(id_column).isNotNull()), id_column, text_column)
-    tally = found.groupBy("id").agg(F.count("*").alias("rows"), F.min("component_id").alias("kept"))
-    special = written(tally.where("rows > 1 or id != kept")
-                      .select("id", F.col("kept").eqNullSafe(F.col("id")).alias("repeats")),
-                      "simhash-dropped")
+    first = (F.col("id") == F.col("component_id")) & (F.col("fp") == F.col("first_fp"))
+    tally = found.groupBy("id").agg(F.count("*").alias("rows"), F.max(first).alias("repeats"))
+    special = written(tally.where("rows > 1 or not repeats").select("id", "repeats"), "simhash-dropped")
     stays = docs.join(special, docs[id_column] == special["id"], "left_anti")
     repeats = special.where("repeats")
     if repeats.isEmpty():
         return stays
-    again = docs.join(repeats, docs[id_column] == repeats["id"], "left_semi")
-    return stays.unionByName(again.dropDuplicates([id_column]))
+    name = "fp_" + "_".join(docs.columns)
+    again = docs.join(repeats, docs[id_column] == repeats["id"], "left_semi").withColumn(
+        name, simhash_column(F.col(text_column)))
+    kept = found.where(first).join(repeats, "id", "left_semi").select("id", "fp")
+    again = again.join(kept, (again[id_column] == kept["id"]) & (again[name] == kept["fp"]), "left_semi")
+    return stays.unionByName(again.dropDuplicates([id_column, name]).drop(name))
