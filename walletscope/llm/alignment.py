@@ -20,26 +20,26 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache, reduce
-from itertools import count, repeat
+from functools import lru_cache, partial, reduce
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletscope.llm.common import written
+from walletscope.llm.common import read_table, written
+from walletscope.operators.combine import checked_broadcast
 
 #: Bytes of the pieces that longer texts are cut into, and the fragments that one task composes.
 PIECE, FAN = 1 << 16, 16
-#: Characters of text whose words are tokenized together.
+#: Bytes of text whose words are tokenized together.
 BATCH = 1 << 24
-#: Rows of documents, as a power of two, that look up the support of their links together.
-BLOCK_BITS = 11
 #: Both tokenizers begin anew at this space, whatever stands before and after it.
 START = re.compile(r"(?<=[^ ▁]) (?=[^\s▁])")
 #: Split pattern of the byte-level tokenizer.
@@ -166,11 +166,11 @@ class Aligner:
     def texts(self, texts: list[str | None]) -> Iterator[tuple[bool, Groups]]:
         """For each text with a space before it, whether both tokenizers spell it out, and its groups."""
         codes: list[np.ndarray] = []
-        known: dict[str, int] = {}
+        known: dict[str, int] = {}  # each word's number is the place where it first stands
+        place = count()
         for text in texts:
             own = START.split(text) if text else []
-            found = list(map(known.setdefault, own, count(len(known) + sum(map(len, codes)) + 1)))
-            codes.append(np.array(found, dtype=np.int64))
+            codes.append(np.fromiter(map(known.setdefault, own, place), np.int64, len(own)))
         numbers = np.fromiter(known.values(), np.int64, len(known))
         words = self.words(list(known))
         for own in codes:
@@ -259,64 +259,115 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *values])))
 
 
-def _batches(texts: list[str | None]) -> Iterator[list[str | None]]:
-    """The texts in batches of about ``BATCH`` characters."""
-    own, held = [], 0
-    for text in texts:
-        own.append(text)
-        held += len(text or "")
-        if held >= BATCH:
-            yield own
-            own, held = [], 0
-    if own:
-        yield own
+def _batches(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """(first, end) of stretches of about ``BATCH`` bytes of text."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        end = int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + BATCH)) + 1
+        yield first, min(end, len(texts))
+        first = end
 
 
-def _align_short(text: Column, tokenizers: tuple[bytes, bytes]) -> Column:
-    @F.arrow_udf(f"struct<{ALIGNED}>")
-    def aligned(texts: pa.Array) -> pa.Array:
+def _align_short(docs: DataFrame, tokenizers: tuple[bytes, bytes]) -> DataFrame:
+    """The groups of texts that are tokenized whole; ``docs`` has row and text."""
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*tokenizers)
-        rows = [groups if same else NOTHING for part in _batches(texts.to_pylist()) for same, groups in aligner.texts(part)]
-        columns = [pa.array(column) for column in zip(*(row[:5] for row in rows))]
-        return pa.StructArray.from_arrays(
-            [*columns, _lists([r.pairs for r in rows]), _lists([r.links for r in rows])], names=list(Groups._fields))
+        for batch in batches:
+            for first, end in _batches(batch["text"]):
+                part = batch.slice(first, end - first)
+                rows = [groups if same else NOTHING for same, groups in aligner.texts(part["text"].to_pylist())]
+                groups, *counts = (pa.array(column) for column in zip(*(row[:5] for row in rows)))
+                yield pa.RecordBatch.from_arrays(
+                    [part["row"], groups.cast(pa.string()), *counts, _lists([r.pairs for r in rows]),
+                     _lists([r.links for r in rows])], names=["row", *Groups._fields])
 
-    return aligned(text)
+    return docs.select("row", "text").mapInArrow(aligned, f"row long, {ALIGNED}")
 
 
-def _align_long(docs: DataFrame, tokenizers: tuple[bytes, bytes]) -> DataFrame:
-    """(row, groups) of texts that are cut into pieces; ``docs`` has row and text."""
-    body = docs.select("row", F.encode(F.concat(F.lit(" "), "text"), "utf-8").alias("body"))
-    parts = body.select("row", "body", F.explode(F.expr(f"sequence(0L, (octet_length(body) - 1) div {PIECE})")).alias("part"))
-    pieces = parts.select("row", "part", F.expr(f"substring(body, int(part * {PIECE} + 1), {PIECE})").alias("piece"))
-    most = docs.agg(F.max(F.octet_length("text"))).first()[0] or 0
+def _align_long(docs: DataFrame, tokenizers: tuple[bytes, bytes], longest: int) -> DataFrame:
+    """The groups of texts that are cut into pieces; ``docs`` has row and text, of ``longest`` bytes at most."""
+    names = ["row", "part", *Fragment._fields[:4], *Groups._fields]
 
     def told(row: int, part: int, found: Fragment) -> tuple:
         return (row, part, *found[:4], *found.closed)
 
+    def read(r: tuple) -> Fragment:
+        return Fragment(r.cut, r.same, bytes(r.head), bytes(r.tail), Groups(*r[6:]))
+
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row, part, piece in batch.itertuples(index=False):
-                found = fragment(_aligner(*tokenizers), bytes(piece))
-                yield pd.DataFrame([told(row, part, found)], columns=names)
+                yield pd.DataFrame([told(row, part, fragment(_aligner(*tokenizers), bytes(piece)))], columns=names)
 
     def combine(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        aligner = _aligner(*tokenizers)
-        found = [Fragment(r.cut, r.same, bytes(r.head), bytes(r.tail), Groups(*r[6:]))
-                 for r in rows.sort_values("part").itertuples(index=False)]
-        return pd.DataFrame([told(*key, reduce(composed, repeat(aligner), found))
-                             if False else told(*key, reduce(lambda a, b: composed(aligner, a, b), found))], columns=names)
+        found = map(read, rows.sort_values("part").itertuples(index=False))
+        return pd.DataFrame([told(*key, reduce(partial(composed, _aligner(*tokenizers)), found))], columns=names)
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(r.row, *finished(_aligner(*tokenizers), Fragment(r.cut, r.same, bytes(r.head), bytes(r.tail),
-                                                                     Groups(*r[6:])))) for r in batch.itertuples(index=False)]
-            yield pd.DataFrame(rows, columns=["row", *Groups._fields])
+            for r in batch.itertuples(index=False):
+                yield pd.DataFrame([(r.row, *finished(_aligner(*tokenizers), read(r)))], columns=["row", *Groups._fields])
 
-    names = ["row", "part", *Fragment._fields[:4], *Groups._fields]
+    body = docs.select("row", F.encode(F.concat(F.lit(" "), "text"), "utf-8").alias("body"))
+    parts = body.select("row", "body", F.explode(F.expr(f"sequence(0L, (octet_length(body) - 1) div {PIECE})")).alias("part"))
+    pieces = parts.select("row", "part", F.expr(f"substring(body, int(part * {PIECE} + 1), {PIECE})").alias("piece"))
     found = pieces.repartition("row", "part").mapInPandas(first, FRAGMENT)
-    width = most // PIECE + 1
+    width = longest // PIECE + 1
     while width > 1:
         found = found.groupBy("row", F.expr(f"part div {FAN}").alias("part")).applyInPandas(combine, FRAGMENT)
         width = -(-width // FAN)
     return found.mapInPandas(finish, f"row long, {ALIGNED}")
+
+
+def numbered(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(row, id, text), written once: ``row`` tells rows of equal ids apart and stays when a task runs again."""
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
+                               F.col(text_column).alias("text")), "numbered-texts")
+
+
+def align(docs: DataFrame, tokenizers: tuple[bytes, bytes]) -> DataFrame:
+    """For each row of ``docs`` (row, text), the groups of its text with a space before it.
+
+    Returns row, ``groups`` as text (`a,a|b;a|b,b`: token ids of both tokenizers), the counts of tokens, groups and
+    links, and ``pairs`` with ``links``: which ids are linked (the first shifted by 32 bits plus the second), and how
+    often. Tokens are linked if they share a group. A null or empty text has no groups; nor has one that a tokenizer
+    does not spell out byte for byte. An empty table gives an empty result.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    longest = docs.agg(F.max(size)).first()[0] or 0
+    if longest < PIECE:
+        return _align_short(docs, tokenizers)
+    return _align_short(docs.where(size < PIECE), tokenizers).unionByName(
+        _align_long(docs.where(size >= PIECE), tokenizers, longest))
+
+
+def pair_support(aligned: DataFrame) -> DataFrame:
+    """(pair, support, best): in how many rows a pair is linked, and whether no pair of its first id has more."""
+    counts = written(aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("support")),
+                     "pair-support").withColumn("first", F.shiftright("pair", 32))
+    most = counts.groupBy("first").agg(F.max("support").alias("most"))
+    return counts.join(most, "first").select("pair", "support", (F.col("support") == F.col("most")).alias("best"))
+
+
+def link_support(aligned: DataFrame) -> DataFrame:
+    """(row, n_best, count_sum) of the rows with links: links whose pair is best, and the support of all links.
+
+    The pairs of all rows are broadcast if a count shows that they are few; otherwise the links are shuffled by pair.
+    """
+    links = aligned.select("row", F.explode(F.arrays_zip("pairs", "links")).alias("link")).select("row", "link.*")
+    joined_links = links.join(checked_broadcast(pair_support(aligned)), links.pairs == F.col("pair"))
+    return joined_links.groupBy("row").agg(
+        F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("n_best"),
+        F.sum(F.col("links") * F.col("support")).alias("count_sum"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its tokens, groups and links, how well the corpus supports them, and a digest of the groups."""
+    docs = numbered(read_table(spark, tables_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = written(align(docs, read_tokenizers()).select(
+        "row", *COUNTS, "pairs", "links", digest.alias("groups_sha256")), "aligned-tokens")
+    support = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
+    return (docs.select("row", F.col("id").alias("doc_id")).join(aligned.drop("pairs", "links"), "row")
+            .join(link_support(aligned), "row", "left").select("doc_id", *COUNTS, *support, "groups_sha256"))
