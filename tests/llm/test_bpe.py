@@ -33,6 +33,30 @@ def test_ids_and_text_equal_the_library(table, library):
         assert table.decode(ids) == library.decode(ids), repr(text)
 
 
+def test_a_full_memory_keeps_the_words_met_lately(library, monkeypatch):
+    table = bpe.PieceTable(bpe.read_model())
+    monkeypatch.setattr(bpe.PieceTable, "MOST_WORDS", 50)
+    encoded, plain = [], table._new
+    monkeypatch.setattr(table, "_new", lambda word: encoded.append(word) or plain(word), raising=False)
+    for i in range(500):
+        text = f"often one{i} often two{i}"
+        assert list(table.encode(text)) == library.encode(text)
+        assert len(table) + len(table.older) <= 100
+    assert encoded.count("▁often") == 1
+
+
+def test_the_report_encodes_each_text_once(spark, sf_dir, capsys):
+    bpe.token_digests(spark, sf_dir).explain()
+    assert capsys.readouterr().out.count("coded(") == 1
+
+
+def test_very_long_and_repeated_texts(spark, library):
+    texts = ["word " * 200_000, "x" * 100_000, "a b", "a b"]
+    docs = spark.createDataFrame([(7, text) for text in texts], "doc_id long, text string")
+    rows = bpe.tokenize(docs, bpe.read_model()).collect()
+    assert sorted(r.token_ids for r in rows) == sorted(map(library.encode, texts))
+
+
 def test_documents_equal_the_library(spark, library, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").limit(300)
     model = bpe.read_model()

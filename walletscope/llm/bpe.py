@@ -43,16 +43,17 @@ def merged(symbols: list[str], scores: dict[str, float]) -> list[str]:
 
 
 class PieceTable(dict):
-    """Token ids of words, filled as words are met; ``encode`` and ``decode`` handle whole texts.
+    """Token ids of the words met lately; ``encode`` and ``decode`` handle whole texts.
 
     Takes the bytes of a SentencePiece BPE model with byte fallback and no text rewriting rules.
     """
 
-    #: Words remembered at a time; the memory of a worker stays bounded on any corpus.
-    MOST_WORDS = 500_000
+    #: Words after which those not met since the last such moment are forgotten; twice as many are held at most.
+    MOST_WORDS = 250_000
 
     def __init__(self, model: bytes):
         super().__init__()
+        self.older: dict[str, tuple[int, ...]] = {}
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(model)
         rules = proto.normalizer_spec
@@ -74,7 +75,8 @@ class PieceTable(dict):
         if any(SPACE in p.lstrip(SPACE) or not self.letters.issuperset(p) or
                p.startswith(SPACE * 2) and p.strip(SPACE) for p in self.ids):
             raise ValueError("a piece joins two words or holds a character that is no piece")
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        ends = "".join({"\n", "\t"} - self.letters)  # no piece reaches over these
+        self.words = re.compile(f"{SPACE}*[^{SPACE}{ends}]+|{SPACE}+" + (f"|[{ends}]+" if ends else ""))
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
             self.automaton.add_word(piece, (len(piece), i))
@@ -161,6 +163,14 @@ class PieceTable(dict):
         return ids
 
     def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= self.MOST_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids = self.older.get(word) or self._new(word)
+        return ids
+
+    def _new(self, word: str) -> tuple[int, ...]:
+        """Ids of a word with the spaces before it, or of a run of spaces."""
         core = word.lstrip(SPACE)
         spaces = len(word) - len(core)
         ids = self._core(SPACE + core if spaces and core else core)
@@ -169,10 +179,7 @@ class PieceTable(dict):
             spaces, ids = (spaces, ids[1:]) if alone else (spaces - 1, ids)
         if spaces:
             ids = self._spaces(SPACE * spaces) + ids
-        if len(self) >= self.MOST_WORDS:
-            self.clear()
-        self[word] = tuple(ids)
-        return self[word]
+        return tuple(ids)
 
     def split(self, text: str) -> list[str]:
         """The words of a text, each with the space before it; pieces never cross their borders."""
@@ -217,6 +224,22 @@ def decode_column(ids, model: bytes):
     return texts(ids)
 
 
+def round_trip_column(text, model: bytes):
+    """Struct column of the ``token_ids`` of a text column and the text ``decoded`` from them, each text encoded once."""
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+    def coded(texts: pa.Array) -> pa.Array:
+        table, values, ends, decoded = _table(model), array("i"), array("i", [0]), []
+        for text in texts:
+            ids = table.encode(text.as_py())
+            values.extend(ids)
+            ends.append(len(values))
+            decoded.append(table.decode(ids))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], names=["token_ids", "decoded"])
+
+    return coded(text)
+
+
 def read_model(path: str | None = None) -> bytes:
     """Bytes of a model file; by default piece_bpe_32k.model in the folder TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
@@ -231,9 +254,9 @@ def tokenize(docs: DataFrame, model: bytes, text_column: str = "text", ids_colum
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: number of tokens, digest of the ids and digest of the text decoded from them."""
-    model = read_model()
-    coded = tokenize(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    docs = read_table(spark, tables_dir, "documents")
+    coded = docs.select("doc_id", round_trip_column(F.col("text"), read_model()).alias("coded")).select("doc_id", "coded.*")
     return coded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_column(F.col("token_ids"), model), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
