@@ -17,8 +17,12 @@ from walletscope.llm.common import read_table, written
 from walletscope.operators.combine import checked_broadcast
 from walletscope.session import fresh_work_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Settings of the state store while a stream runs: on disk, where every partition takes only the space it needs.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: Hits that are broadcast at most (about 200 bytes each); more of them are joined by a shuffle.
 MOST_HITS = 200_000
 
@@ -46,13 +50,15 @@ def seen_texts(stream: DataFrame, state_dir: str, id_column: str = "doc_id", tex
     spark = stream.sparkSession
     entries = located(stream, id_column, text_column).groupBy("digest").agg(
         F.count("*").alias("copies"), F.max("row").alias("keep"))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         (entries.writeStream.outputMode("update").format("noop").option("checkpointLocation", state_dir)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return spark.read.format("statestore").load(state_dir).select(
         "key.digest", F.col("value.count").alias("copies"), F.col("value.max").alias("keep"))
 
