@@ -38,8 +38,8 @@ from walletscope.operators.combine import checked_broadcast
 
 #: Bytes of the pieces that longer texts are cut into, and the fragments that one task composes.
 PIECE, FAN = 1 << 16, 16
-#: Bytes of text whose words are tokenized together.
-BATCH = 1 << 24
+#: Bytes of text whose different words are aligned at once, and how many of these go through a tokenizer together.
+BATCH, TOGETHER = 1 << 20, 64
 #: Both tokenizers begin anew at this space, whatever stands before and after it.
 START = re.compile(r"(?<=[^ ▁]) (?=[^\s▁])")
 #: Split pattern of the byte-level tokenizer.
@@ -108,31 +108,43 @@ class Aligner:
                         for i in range(self.second.vocab_size())}
         self.a_size, self.b_size = (np.array([len(known.get(i, b"")) for i in range(max(known) + 1)])
                                     for known in (self.a_bytes, self.b_bytes))
-
-    def _tokens(self, words: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
-        """Ids of both tokenizers for a space and each word, and whether both spell out exactly that."""
-        a = [self.first.encode_ordinary(" " + word) for word in words]
-        b = self.second.encode(words, num_threads=1) if words else []
-        same = np.ones(len(words), dtype=bool)
-        for i, (word, one, two) in enumerate(zip(words, a, b)):
-            text = b" " + word.encode("utf-8", "replace")
-            if (b"".join(map(self.b_bytes.__getitem__, two)) != text
-                    or b"".join(map(self.a_bytes.__getitem__, one)) != text):
-                a[i], b[i], same[i] = [], [], False
-        return a, b, same
+        self.id_text = np.array(list(map(str, range(max(len(self.a_size), len(self.b_size))))), dtype=object)
+
+    def _spelled(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of both tokenizers for a space and the text; none if one of them does not spell out exactly that."""
+        a, b = self.first.encode_to_numpy(" " + text, disallowed_special=()), self.second.encode(text)
+        whole = b" " + text.encode("utf-8", "replace")
+        told = b"".join(map(self.a_bytes.__getitem__, a.tolist())), b"".join(map(self.b_bytes.__getitem__, b))
+        return (a, np.array(b, dtype=np.int64)) if told == (whole, whole) else None
+
+    def _tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of both tokenizers for a space and each word, and the bytes of each word that they spell out.
+
+        Neighbouring words go through the tokenizers together where both begin anew at each; others go alone.
+        """
+        a_ids, b_ids, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.zeros(len(words), dtype=np.int64)
+        for first in range(0, len(words), TOGETHER):
+            some = words[first:first + TOGETHER]
+            joint = " ".join(some)
+            together = self._spelled(joint) if START.split(joint) == some else None
+            for i, ids in [(first, together)] if together else enumerate(map(self._spelled, some), first):
+                if ids:
+                    a_ids.append(ids[0])
+                    b_ids.append(ids[1])
+                    own = some if together else words[i:i + 1]
+                    sizes[i:i + len(own)] = [1 + len(word.encode("utf-8", "replace")) for word in own]
+        return np.concatenate(a_ids, dtype=np.int64), np.concatenate(b_ids), sizes
 
     def words(self, words: list[str]) -> Words:
         """The groups of each word with a space before it."""
-        a_lists, b_lists, same = self._tokens(words)
-        a_count, b_count = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a_lists, b_lists))
-        a, b = (np.fromiter((i for ids in x for i in ids), np.int64) for x in (a_lists, b_lists))
-        a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        a, b, sizes = self._tokens(words)
+        a_end, b_end, word_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b]), np.cumsum(sizes)
         ends = np.zeros((a_end[-1] if len(a) else 0) + 1, dtype=bool)
         ends[a_end] = True
         common = b_end[ends[b_end]]
         a_group, b_group = np.searchsorted(common, a_end), np.searchsorted(common, b_end)
-        group_word = np.zeros(len(common), dtype=np.int64)
-        group_word[a_group] = np.repeat(np.arange(len(words)), a_count)
+        group_word = np.searchsorted(word_end, common)
+        a_count, b_count = (np.bincount(group_word[x], minlength=len(words)) for x in (a_group, b_group))
 
         # Every token with what follows it: a comma, the other tokenizer, the next group or the next word.
         sizes_a, sizes_b = np.bincount(a_group, minlength=len(common)), np.bincount(b_group, minlength=len(common))
@@ -142,9 +154,8 @@ class Aligner:
         texts = np.empty(2 * (len(a) + len(b)), dtype=object)
         a_place = 2 * (np.arange(len(a)) + (np.cumsum(sizes_b) - sizes_b)[a_group])
         b_place = 2 * (np.arange(len(b)) + np.cumsum(sizes_a)[b_group])
-        for place, ids, sign in ((a_place, a, a_last.astype(int)),
-                                 (b_place, b, np.where(b_last, np.where(word_last[b_group], 3, 2), 0))):
-            texts[place], texts[place + 1] = list(map(str, ids.tolist())), signs[sign]
+        texts[a_place], texts[a_place + 1] = self.id_text[a], signs[a_last.astype(int)]
+        texts[b_place], texts[b_place + 1] = self.id_text[b], signs[np.where(b_last, np.where(word_last[b_group], 3, 2), 0)]
         told = iter("".join(texts.tolist()).split("\n"))
         groups = [next(told) if filled else "" for filled in (a_count > 0).tolist()]
 
@@ -161,7 +172,7 @@ class Aligner:
         counts = np.stack([a_count, b_count, np.bincount(group_word, minlength=len(words)),
                            np.bincount(group_word, sizes_a * sizes_b, len(words)).astype(np.int64)])
         ends = np.cumsum(per_word)
-        return Words(groups, counts, ends - per_word, ends, pairs, a_times[own] * b_times[partner], same)
+        return Words(groups, counts, ends - per_word, ends, pairs, a_times[own] * b_times[partner], sizes > 0)
 
     def texts(self, texts: list[str | None]) -> Iterator[tuple[bool, Groups]]:
         """For each text with a space before it, whether both tokenizers spell it out, and its groups."""
@@ -300,24 +311,24 @@ def _align_long(docs: DataFrame, tokenizers: tuple[bytes, bytes], longest: int)
             for row, part, piece in batch.itertuples(index=False):
                 yield pd.DataFrame([told(row, part, fragment(_aligner(*tokenizers), bytes(piece)))], columns=names)
 
+    def whole(rows: pd.DataFrame) -> Fragment:
+        return reduce(partial(composed, _aligner(*tokenizers)), map(read, rows.sort_values("part").itertuples(index=False)))
+
     def combine(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        found = map(read, rows.sort_values("part").itertuples(index=False))
-        return pd.DataFrame([told(*key, reduce(partial(composed, _aligner(*tokenizers)), found))], columns=names)
+        return pd.DataFrame([told(*key, whole(rows))], columns=names)
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for r in batch.itertuples(index=False):
-                yield pd.DataFrame([(r.row, *finished(_aligner(*tokenizers), read(r)))], columns=["row", *Groups._fields])
+    def finish(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key, *finished(_aligner(*tokenizers), whole(rows)))], columns=["row", *Groups._fields])
 
     body = docs.select("row", F.encode(F.concat(F.lit(" "), "text"), "utf-8").alias("body"))
     parts = body.select("row", "body", F.explode(F.expr(f"sequence(0L, (octet_length(body) - 1) div {PIECE})")).alias("part"))
     pieces = parts.select("row", "part", F.expr(f"substring(body, int(part * {PIECE} + 1), {PIECE})").alias("piece"))
     found = pieces.repartition("row", "part").mapInPandas(first, FRAGMENT)
     width = longest // PIECE + 1
-    while width > 1:
+    while width > FAN:
         found = found.groupBy("row", F.expr(f"part div {FAN}").alias("part")).applyInPandas(combine, FRAGMENT)
         width = -(-width // FAN)
-    return found.mapInPandas(finish, f"row long, {ALIGNED}")
+    return found.groupBy("row").applyInPandas(finish, f"row long, {ALIGNED}")
 
 
 def numbered(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
