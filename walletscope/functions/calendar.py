@@ -89,3 +89,25 @@ def month_index(ts) -> Column:
     """Months since January of year 0; consecutive calendar months differ by 1."""
     c = _col(ts)
     return F.year(c) * 12 + F.month(c) - 1
+
+
+def next_month(day: dt.date) -> dt.date:
+    """First day of the month after ``day``'s."""
+    return dt.date(day.year + day.month // 12, day.month % 12 + 1, 1)
+
+
+def in_months(ts, months: list[dt.date]) -> Column:
+    """``ts`` lies in one of ``months`` (their first days).
+
+    Written as one range for each run of months, so that the predicate reaches the Parquet scan.
+    """
+    runs: list[list[dt.date]] = []
+    for month in sorted(set(months)):
+        if runs and runs[-1][1] == month:
+            runs[-1][1] = next_month(month)
+        else:
+            runs.append([month, next_month(month)])
+    found = F.lit(False)
+    for first, end in runs:
+        found = found | (~before_date(ts, first) & before_date(ts, end))
+    return found

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from walletscope.plans import (
-    customers, estimates, forecasts, models, quality, reports, samples, suite, trends)
+    customers, estimates, forecasts, models, quality, refresh, reports, samples, suite, trends)
 from walletscope.streaming.jobs import STREAMS
 
 JOBS = {
@@ -13,6 +13,7 @@ JOBS = {
     **trends.TRENDS,
     **customers.CUSTOMERS,
     **quality.QUALITY,
+    **refresh.REFRESH,
     "report_suite": suite.report_suite,
     **STREAMS,
     **estimates.ESTIMATES,
