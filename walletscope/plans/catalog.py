@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from walletscope.plans import (
-    customers, estimates, forecasts, models, quality, refresh, reports, samples, suite, trends)
+    customers, estimates, forecasts, models, payments, quality, refresh, reports, samples, suite,
+    trends)
 from walletscope.streaming.jobs import STREAMS
 
 JOBS = {
@@ -14,6 +15,7 @@ JOBS = {
     **customers.CUSTOMERS,
     **quality.QUALITY,
     **refresh.REFRESH,
+    **payments.PAYMENTS,
     "report_suite": suite.report_suite,
     **STREAMS,
     **estimates.ESTIMATES,

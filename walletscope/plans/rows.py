@@ -78,3 +78,17 @@ def payments_2019(tables: WalletTables, labels: Sequence[str] = ("category",)) -
     rows = fact_rows(tables, years=(2019,), distinct=False,
                      scenario=F.col("transaction_type") == PAYMENT)
     return with_scenario(tables, rows, labels) if labels else rows
+
+
+def merged_rows(tables: WalletTables, scenario: Column | None = None, where: Column | None = None) -> DataFrame:
+    """Distinct rows of both years after the 2020 load: an id in it has only the rows it has there.
+
+    ``scenario`` and ``where`` keep rows as in :func:`fact_rows`. They are applied before rows
+    are compared; only the ids of the whole 2020 table decide which 2019 rows are replaced.
+    """
+    def kept(year: int) -> DataFrame:
+        return fact_rows(tables, years=(year,), success=None, scenario=scenario, where=where)
+
+    loaded = tables.fact_2020.select("transaction_id").distinct()
+    return kept(2019).join(loaded, "transaction_id", "left_anti").select(*FACT_COLUMNS).unionByName(
+        kept(2020).select(*FACT_COLUMNS))
