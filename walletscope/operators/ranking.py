@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletscope.operators.combine import checked_broadcast
+
 # Number of ordered value ranges that are ranked each for itself.
 DEFAULT_RANGES = 256
 
@@ -95,6 +97,45 @@ def exact_percent_rank(df: DataFrame, value: str, output: str, descending: bool
     return joined.withColumn(output, pct).drop("_rv", "_before")
 
 
+def totals_before(values: DataFrame, group: Sequence[str], value: str, totals: Sequence[str],
+                  ranges: int = DEFAULT_RANGES) -> DataFrame:
+    """Add ``<total>_before``: the sum of each total over the smaller values of the row's group.
+
+    ``values`` has one row per group and value (NULL is the smallest value) and is read twice.
+    Groups are few, their values may be many: these are summed up in ordered ranges, as in
+    :func:`ordered_values`, so no group is one task.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    points = values.agg(F.percentile_approx(value, [i / ranges for i in range(1, ranges)], 10_000)).first()[0]
+    splits = [float("-inf"), *sorted({float(p) for p in points or [0]}), float("inf")]
+    found = Bucketizer(splits=splits, inputCol="_vd", outputCol="_b", handleInvalid="keep").transform(
+        values.withColumn("_vd", F.col(value).cast("double"))).drop("_vd")
+    found = found.withColumn("_b", F.when(F.col(value).isNull(), -1.0).otherwise(F.col("_b")))
+    earlier = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = found.groupBy(*group, "_b").agg(*(F.sum(t).alias(t) for t in totals)).select(
+        *group, "_b", *(F.coalesce(F.sum(t).over(earlier), F.lit(0)).alias(f"_off_{t}") for t in totals))
+    within = Window.partitionBy(*group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    before = [(F.col(f"_off_{t}") + F.coalesce(F.sum(t).over(within), F.lit(0))).alias(f"{t}_before") for t in totals]
+    return found.join(checked_broadcast(offsets), [*group, "_b"]).select(*values.columns, *before)
+
+
+def percent_rank_within(df: DataFrame, group: Sequence[str], value: str, output: str,
+                        descending: bool = False, values_of: DataFrame | None = None) -> DataFrame:
+    """:func:`exact_percent_rank` for each group of its own. Groups are few and never NULL."""
+    source = df if values_of is None else values_of
+    counts = source.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    placed = totals_before(counts, group, value, ["_cnt"])
+    sizes = checked_broadcast(source.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")))
+    n, less = F.col("_n"), F.col("_cnt_before")
+    position = n - less - F.col("_cnt") if descending else less
+    ranks = placed.join(sizes, [*group]).select(
+        *(F.col(g).alias(f"_{g}") for g in group), F.col(value).alias("_rv"),
+        F.when(n <= 1, 0.0).otherwise(position.cast("double") / (n - 1)).alias(output))
+    same = [df[g] == ranks[f"_{g}"] for g in group] + [df[value].eqNullSafe(ranks["_rv"])]
+    return df.join(checked_broadcast(ranks), same).drop("_rv", *(f"_{g}" for g in group))
+
+
 def concentration(df: DataFrame, value: str, top_fractions: Sequence[float],
                   share_names: Sequence[str], ranges: int = DEFAULT_RANGES) -> DataFrame:
     """One row: how concentrated the non-NULL ``value`` column is.

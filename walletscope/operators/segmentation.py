@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletscope.functions.text import like_pattern_regex
-from walletscope.operators.ranking import exact_percent_rank, tier
+from walletscope.operators.ranking import exact_percent_rank, percent_rank_within, tier
 
 # Named RFM segments, first match wins. Each pattern is a LIKE pattern over the
 # three tier digits (recency, frequency, monetary); tier 1 is the best quarter.
@@ -44,8 +44,9 @@ def rfm_metrics(df: DataFrame, entity: str, time: str, amount: str, as_of: dt.da
 
 
 def percentile_tiers(df: DataFrame, orderings: Sequence[tuple[str, bool, str, str]],
-                     cuts: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
-    """Percent rank and tier per metric.
+                     cuts: Sequence[float] = (0.25, 0.5, 0.75),
+                     within: Sequence[str] = ()) -> DataFrame:
+    """Percent rank and tier per metric, over all rows or ``within`` groups.
 
     ``orderings`` holds (metric, descending, rank column, tier column). Equal
     metrics share a rank and so a tier; tiers can therefore be uneven or empty.
@@ -54,7 +55,10 @@ def percentile_tiers(df: DataFrame, orderings: Sequence[tuple[str, bool, str, st
     """
     out = df
     for metric, descending, rank_name, tier_name in orderings:
-        out = exact_percent_rank(out, metric, rank_name, descending=descending, values_of=df)
+        if within:
+            out = percent_rank_within(out, within, metric, rank_name, descending, values_of=df)
+        else:
+            out = exact_percent_rank(out, metric, rank_name, descending=descending, values_of=df)
         out = out.withColumn(tier_name, tier(rank_name, cuts))
     return out
 

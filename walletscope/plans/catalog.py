@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from walletscope.plans import (
-    customers, estimates, forecasts, models, payments, quality, refresh, reports, samples, suite,
-    trends)
+    customers, estimates, forecasts, models, payments, quality, refresh, reports, samples, snapshots,
+    suite, trends)
 from walletscope.streaming.jobs import STREAMS
 
 JOBS = {
@@ -16,6 +16,7 @@ JOBS = {
     **quality.QUALITY,
     **refresh.REFRESH,
     **payments.PAYMENTS,
+    **snapshots.SNAPSHOTS,
     "report_suite": suite.report_suite,
     **STREAMS,
     **estimates.ESTIMATES,

@@ -9,6 +9,7 @@ away from zero (see ``percent_text``).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -211,13 +212,13 @@ RFM_ORDERINGS = [("recency", False, "r_rank", "r_tier"),
                  ("monetary", True, "m_rank", "m_tier")]
 
 
-def score_rfm(metrics: DataFrame) -> DataFrame:
+def score_rfm(metrics: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Percent ranks, tiers, three-digit score and named segment per customer.
 
-    The customer table is checkpointed first: ranking reads it more than once.
+    Customers are ranked among all, or ``within`` groups. The customer table is checkpointed first: ranking reads it more than once.
     """
     metrics = metrics.checkpoint()
-    tiered = percentile_tiers(metrics, RFM_ORDERINGS)
+    tiered = percentile_tiers(metrics, RFM_ORDERINGS, within=within)
     score = rfm_score("r_tier", "f_tier", "m_tier")
     return (tiered.withColumn("rfm_score", score)
             .withColumn("segment", rule_segments(F.col("rfm_score"), RFM_SEGMENT_RULES,
