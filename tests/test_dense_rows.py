@@ -13,7 +13,7 @@ from walletscope.plans.sql import oracle_queries
 from walletscope.sources.tables import FACT_COLUMNS
 
 NAMES = ["failed_payment_recovery", "suspected_double_charges", "campaign_performance", "cross_sell_offers",
-         "monthly_figures_refresh"]
+         "monthly_figures_refresh", "drilldown_totals", "load_drift_report"]
 
 
 @pytest.fixture(scope="module")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from walletscope.plans import (
-    customers, estimates, forecasts, models, payments, quality, refresh, reports, samples, snapshots,
-    suite, trends)
+    customers, drift, estimates, forecasts, levels, models, payments, quality, refresh, reports,
+    samples, snapshots, stored, suite, trends)
 from walletscope.streaming.jobs import STREAMS
 
 JOBS = {
@@ -17,6 +17,9 @@ JOBS = {
     **refresh.REFRESH,
     **payments.PAYMENTS,
     **snapshots.SNAPSHOTS,
+    **stored.STORED,
+    **drift.DRIFT,
+    **levels.LEVELS,
     "report_suite": suite.report_suite,
     **STREAMS,
     **estimates.ESTIMATES,
