@@ -13,7 +13,8 @@ from walletscope.plans.sql import oracle_queries
 from walletscope.sources.tables import FACT_COLUMNS
 
 NAMES = ["failed_payment_recovery", "suspected_double_charges", "campaign_performance", "cross_sell_offers",
-         "monthly_figures_refresh", "drilldown_totals", "load_drift_report"]
+         "monthly_figures_refresh", "drilldown_totals", "load_drift_report",
+         "transaction_risk_features"]
 
 
 @pytest.fixture(scope="module")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from walletscope.plans import (
     customers, drift, estimates, forecasts, levels, models, payments, quality, refresh, reports,
-    samples, snapshots, stored, suite, trends)
+    risk, samples, snapshots, stored, suite, trends)
 from walletscope.streaming.jobs import STREAMS
 
 JOBS = {
@@ -20,6 +20,7 @@ JOBS = {
     **stored.STORED,
     **drift.DRIFT,
     **levels.LEVELS,
+    **risk.RISK,
     "report_suite": suite.report_suite,
     **STREAMS,
     **estimates.ESTIMATES,
