@@ -47,11 +47,11 @@ def test_languages_of_held_out_documents(spark, data_root):
 
 def test_odd_texts_and_tables(spark, data_root):
     rows = [(1, None, "en"), (2, "", "en"), (3, "123 !!", None), (4, "the thing and the other", "en"),
-            (5, "der die das und nicht", "de"), (None, "the", None)]
+            (5, "der die das und nicht", "de"), (6, "x² ½ Ⅷ"[1:], "de"), (None, "the", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("score", F.lit("x"))
     known = language.learn_dictionaries(docs)
     got = {r.doc_id: r.f for r in docs.select("doc_id", language.language_column(F.col("text"), known).alias("f")).collect()}
-    assert [got[i].lang for i in (1, 2, 3)] == ["und"] * 3
+    assert [got[i].lang for i in (1, 2, 3, 6)] == ["und"] * 4
     assert (got[4].lang, got[5].lang) == ("en", "de")
     assert language.learn_dictionaries(docs.limit(0)) == {}
     labels = spark.createDataFrame([(4, 1), (5, None), (None, 0)], "doc_id long, quality int")

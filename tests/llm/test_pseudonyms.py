@@ -91,3 +91,29 @@ def test_permutations_are_one_to_one(spark):
     assert days.distinct().count() == 8100 and days.where("p < 0 or p >= 72900").count() == 0
     names = spark.range(1000).select(P.permute_text(F.format_string("%03d", "id"), F.lit("k")).alias("p"))
     assert names.distinct().count() == 1000
+
+
+def test_spellings_of_a_number_share_its_pseudonym(spark):
+    # Numbers made up for this test.
+    spellings = [["4532015112830366", "4532 0151 1283 0366", "4532-0151-1283-0366", "45 3201 5112 830366"],
+                 ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"],
+                 ["+1 (826) 555-4081", "+1 826 555 4081", "+18265554081", "+1 826-555-4081"]]
+    docs = spark.createDataFrame([(v,) for values in spellings for v in values], "text string").coalesce(1)
+    out = iter([r.text for r in P.pseudonymize(docs, "k").collect()])
+    for values in spellings:
+        fresh = [next(out) for _ in values]
+        assert [re.sub(r"\w", "0", f) for f in fresh] == [re.sub(r"\w", "0", v) for v in values]
+        assert len({re.sub("[ ()-]", "", f) for f in fresh}) == 1 and fresh[0] != values[0]
+
+
+def test_different_dates_with_slashes_stay_different(spark):
+    days = spark.range(0, 80_000).select(F.expr("date_add(date'1899-01-01', int(id))").alias("day"))
+    texts = days.select(F.explode(F.array(F.date_format("day", "dd/MM/yyyy"), F.date_format("day", "MM/dd/yyyy"))).alias("text"))
+    texts = texts.distinct()
+    found = P.pseudonymize(texts.withColumn("old", F.col("text")), "k").cache()
+    assert found.select("text").distinct().count() == found.count() == texts.count()
+    assert found.where("text != old").count() > 0.9 * found.count()
+
+
+def test_runs_without_a_key_share_no_pseudonyms(spark):
+    assert P.session_key(spark) != P.session_key(spark)

@@ -22,3 +22,13 @@ def test_verdicts_equal_a_plain_rule_scan(spark, sf_dir):
     assert got == sorted(((i, *plain(u, rules)) for i, u in rows), key=str)
     assert urls.judge_urls(frame.limit(0), spark.sql(urls.RULES)).count() == 0
     assert urls.judge_urls(frame, spark.sql(urls.RULES).limit(0)).where("verdict = 'allow'").count() == len(rows)
+
+
+def test_a_host_of_very_many_labels(spark):
+    rules = [("b.org", "/x", "block"), ("a.b.org", "/", "allow"), ("org", "", "block")]
+    hosts = ["a." * 100_000 + "b.org", "c." * 100_000 + "b.org", "c." * 100_000 + "org", "a.b.org"]
+    rows = [(i, f"http://{host}/x") for i, host in enumerate(hosts)]
+    found = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"),
+                            spark.createDataFrame(rules, "host string, path string, verdict string"))
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in found.collect()}
+    assert got == {i: plain(url, rules) for i, url in rows}

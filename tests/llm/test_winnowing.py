@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from walletscope.llm import winnowing as W
 
@@ -33,7 +34,9 @@ def test_shared_passages_are_found_and_long_texts_segmented():
     assert np.diff(whole).max() <= W.WINDOW and whole[-1] > 1_299_900
 
 
-def test_edits_follow_falling_ids(spark):
+@pytest.mark.parametrize("block_bytes", [W.BLOCK_BYTES, 30])
+def test_edits_follow_falling_ids(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(W, "BLOCK_BYTES", block_bytes)  # the small one makes more blocks than shuffle partitions
     rng = random.Random(4)
     texts = {i * 7: "".join(rng.choices("abc é", k=rng.randint(0, 60))) for i in range(90)}
     texts[3] = None

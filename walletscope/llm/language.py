@@ -31,6 +31,8 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 def plain_words(text: str | None) -> bytes:
     """Lower-case words of a text between single spaces, in UTF-8; empty without any letter."""
+    if not any(map(str.isalpha, text or "")):
+        return b""  # numerals such as ½ or Ⅷ are no words
     return NOT_LETTERS.sub(" ", (text or "").lower()).strip().encode("utf-8", "replace")
 
 

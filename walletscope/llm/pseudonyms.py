@@ -3,11 +3,12 @@
 Numbers and dates are replaced only if they are valid: cards by their check digit, bank accounts by
 their remainder, addresses by their range, dates by the calendar. A keyed Feistel network permutes
 the values of each format, so a pseudonym has the format and the validity of its value, two values
-never share one, and a value has the same one in every document. All of it is column expressions.
+never share one, and a value has the same one in every document, however its digits are grouped. All of it is column expressions.
 """
 
 from __future__ import annotations
 
+import secrets
 import unicodedata
 from collections import defaultdict
 from collections.abc import Callable
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from walletscope.llm.common import read_table
 
-#: Session setting with the secret that the pseudonyms depend on, and its value for trial runs.
-KEY_SETTING, TRIAL_KEY = "spark.walletscope.pseudonymKey", "trial"
+#: Session setting with the secret that the pseudonyms depend on.
+KEY_SETTING = "spark.walletscope.pseudonymKey"
 ROUNDS = 8
 #: Dates are permuted among this many days from the first one on, a square number.
 FIRST_DAY, DAY_ROOT = "1900-01-01", 270
+#: The same for the dates of these years with a day of month above 12.
+LATE_ROOT = 210
 
 # Forms of personal data, tried in this order at each place of a text.
 # Scripts without spaces between words: a name in another script begins where they end.
@@ -138,20 +141,37 @@ def account_remainder(account: Column) -> Column:
 
 
 def _bare(value: Column) -> Column:
-    return F.regexp_replace(value, "[ -]", "")
+    """A number without its separators, so that all its spellings are one value."""
+    return F.regexp_replace(value, "[ ()-]", "")
+
+
+def _spelled(value: Column, bare: Column) -> Column:
+    """The bare number with the separators of ``value`` at their places."""
+    def one(i: Column) -> Column:
+        c = F.substring(value, i, F.lit(1))
+        return F.when(c.rlike("[ ()-]"), c).otherwise(
+            F.substring(bare, F.length(_bare(F.substring(value, F.lit(1), i))), F.lit(1)))
+    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), one), "")
 
 
 def _card(value: Column, key: Column) -> Column:
-    payload = permute_text(F.substring(value, F.lit(1), F.length(value) - 1), key)
-    return _let(payload, lambda body: F.concat(
-        body, ((10 - luhn_remainder(F.concat(_bare(body), F.lit("0")))) % 10).cast("string")))
+    payload = _let(_bare(value), lambda bare: permute_text(F.substring(bare, F.lit(1), F.length(bare) - 1), key))
+    return _let(_let(payload, lambda body: F.concat(
+        body, ((10 - luhn_remainder(F.concat(body, F.lit("0")))) % 10).cast("string"))), lambda bare: _spelled(value, bare))
 
 
 def _account(value: Column, key: Column) -> Column:
-    rest = permute_text(F.substring(value, F.lit(5), F.length(value)), key)
     country = F.substring(value, 1, 2)
-    return _let(rest, lambda body: F.concat(country, F.lpad(
-        (98 - account_remainder(F.concat(country, F.lit("00"), _bare(body)))).cast("string"), 2, "0"), body))
+    rest = _let(_bare(value), lambda bare: permute_text(F.substring(bare, F.lit(5), F.length(bare)), key))
+    return _let(_let(rest, lambda body: F.concat(country, F.lpad(
+        (98 - account_remainder(F.concat(country, F.lit("00"), body))).cast("string"), 2, "0"), body)),
+        lambda bare: _spelled(value, bare))
+
+
+def _phone(value: Column, key: Column) -> Column:
+    bare = _let(_bare(value), lambda bare: F.concat(F.substring(bare, 1, 2), permute_text(
+        F.substring(bare, F.lit(3), F.length(bare)), key)))
+    return _let(bare, lambda bare: _spelled(value, bare))
 
 
 def _run(value: Column, key: Column) -> Column:
@@ -208,12 +228,37 @@ def _address(value: Column, key: Column) -> Column:
                   F.transform(F.array(permute_number(number, key, 65_536)), shown)[0]).otherwise(value)
 
 
+def _late_day_rank(day: Column) -> Column:
+    """Number of dates with a day of month above 12 from ``FIRST_DAY`` to before ``day``, itself such a date."""
+    first = F.lit(FIRST_DAY).cast("date")
+    months = (F.year(day) - F.year(first)) * 12 + F.month(day) - F.month(first)
+    return F.datediff(day, first) - 12 * (months + 1)
+
+
+def _late_day(rank: Column) -> Column:
+    """The date with a day of month above 12 that has this rank."""
+    first = F.lit(FIRST_DAY).cast("date")
+    guess = F.floor(rank * 12 / (365.2425 - 144)).cast("int")  # late days of a month on average
+    starts = F.transform(F.array(guess + 1, guess, guess - 1), lambda m: F.date_add(F.add_months(first, m), 12))
+    month = F.filter(starts, lambda start: _late_day_rank(start) <= rank)[0]
+    return _let(month, lambda start: F.date_add(start, (rank - _late_day_rank(start)).cast("int")))
+
+
 def _date(value: Column, key: Column) -> Column:
+    """A date with its pseudonym, in the same form.
+
+    With slashes, a date counts as month first if it can be, and keeps being one. Dates that can only be day first
+    are permuted among themselves, so different dates never meet in one written form.
+    """
     first = F.lit(FIRST_DAY).cast("date")
     out = value
-    for form, pattern in ((r"^\d\d/", "dd/MM/yyyy"), (r"^\d\d/", "MM/dd/yyyy"), (r"^\d\d\.", "dd.MM.yyyy"),
-                          (r"^\d{4}-", "yyyy-MM-dd")):
-        day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), first)
+    read = lambda pattern: F.try_to_timestamp(value, F.lit(pattern)).cast("date")
+    late = _let(read("dd/MM/yyyy"), lambda day: F.when(
+        (day >= first) & (F.dayofmonth(day) > 12), _let(_late_day_rank(day), lambda rank: F.when(
+            rank < LATE_ROOT ** 2, F.date_format(_let(permute_number(rank, key, LATE_ROOT), _late_day), "dd/MM/yyyy")))))
+    out = F.when(value.rlike(r"^\d\d/"), F.coalesce(late, out)).otherwise(out)
+    for form, pattern in ((r"^\d\d/", "MM/dd/yyyy"), (r"^\d\d\.", "dd.MM.yyyy"), (r"^\d{4}-", "yyyy-MM-dd")):
+        day = F.datediff(read(pattern), first)
         moved = F.date_add(first, permute_number(day, key, DAY_ROOT).cast("int"))
         out = F.when(value.rlike(form) & day.between(0, DAY_ROOT ** 2 - 1),
                      F.date_format(moved, pattern)).otherwise(out)
@@ -231,8 +276,7 @@ def pseudonym(value: Column, key: Column) -> Column:
             .when(whole(HEX_KEY), permute_text(value, key, letters=6))
             .when(whole(DATE), _date(value, key))
             .when(whole(ADDRESS), _address(value, key))
-            .when(value.startswith("+"), F.concat(F.substring(value, 1, 2), permute_text(
-                F.substring(value, F.lit(3), F.length(value)), key)))
+            .when(value.startswith("+"), _phone(value, key))
             .when(whole(SOCIAL), permute_text(value, key))
             .otherwise(_run(value, key)))
 
@@ -255,10 +299,17 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text",
 
 
 def session_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    """The secret of the session's settings; without one, a new random one.
+
+    Pseudonyms under a random key link values within one run and cannot be traced back, but differ in the next run.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents with pseudonyms in place of personal data."""
+    """All documents with pseudonyms in place of personal data.
+
+    A trial that gives the same texts in every run: without a key of the session, it uses one that is no secret.
+    """
     docs = read_table(spark, tables_dir, "documents")
-    return pseudonymize(docs, session_key(spark), length_column="n_chars").select("doc_id", "text", "n_chars")
+    return pseudonymize(docs, spark.conf.get(KEY_SETTING, "trial"), length_column="n_chars").select("doc_id", "text", "n_chars")

@@ -1,7 +1,7 @@
 """URL filtering by host-suffix and path-prefix rules.
 
-Each URL is expanded into the rules that could fit it: every parent domain of its host with every
-start of its path that is as long as some rule's path. These expressions meet the rules in an equi-join on
+Each URL is expanded into the rules that could fit it: every parent domain of its host that has as many labels as
+some rule's host, with every start of its path that is as long as some rule's path. These expressions meet the rules in an equi-join on
 a short hash; the full digest confirms a match, and the longest rule decides.
 """
 
@@ -38,6 +38,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _depth(host: Column) -> Column:
+    """Number of labels of a host."""
+    return F.length(host) - F.length(F.replace(host, F.lit("."), F.lit(""))) + 1
+
+
 def _digest(host: Column, path: Column) -> Column:
     return F.sha2(F.concat_ws("\n", host, path), 256)
 
@@ -54,16 +59,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id",
         F.translate("host", CAPITALS, SMALL).alias("rule_host"), F.col("path").alias("rule_path"),
         F.col("verdict").alias("rule_verdict")).where("rule_host is not null and rule_path is not null")
     lengths = sorted(r[0] for r in known.select(F.length("rule_path")).distinct().collect())
+    depths = sorted(r[0] for r in known.select(_depth(F.col("rule_host"))).distinct().collect())
     known = (known.withColumn("digest", _digest(F.col("rule_host"), F.col("rule_path")))
              .withColumn("short", F.substring("digest", 1, SHORT)))
     urls = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
                         F.col(url_column).alias("url"))
-    labels = F.split(url_host(F.col("url")), r"\.")
+    host = url_host(F.col("url"))
     expressions = (
-        urls.select("row", "id", "url", labels.alias("labels"), url_path(F.col("url")).alias("path"))
-        .select("row", "id", "url", "path", F.explode(F.transform(
-            F.sequence(F.lit(1), F.size("labels")),
-            lambda i: F.array_join(F.slice("labels", i, F.size("labels")), "."))).alias("suffix"))
+        urls.select("row", "id", "url", host.alias("host"), _depth(host).alias("depth"), url_path(F.col("url")).alias("path"))
+        .select("row", "id", "url", "path", F.explode_outer(F.transform(
+            F.filter(F.array(*map(F.lit, depths)).cast("array<int>"), lambda n: n <= F.col("depth")),
+            lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))).alias("suffix"))
         .select("row", "id", "url", "suffix", F.explode_outer(F.transform(
             F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("path")),
             lambda n: F.substring(F.col("path"), F.lit(1), n))).alias("start"))

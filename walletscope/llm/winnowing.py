@@ -21,6 +21,8 @@ from walletscope.llm.common import read_table
 
 GRAM, WINDOW = 16, 35
 BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+#: Bytes of text that are compared in one task, about.
+BLOCK_BYTES = 1 << 26
 #: Low bits of a packed value, which hold the position in a segment of the text.
 PLACE_BITS = 20
 
@@ -92,8 +94,8 @@ def winnow_column(text: Column) -> Column:
     return F.arrays_zip(marks(text)["hashes"].alias("hash"), marks(text)["positions"].alias("position"))
 
 
-def beside_next(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Rows (block, extra, id, body) such that each document meets the next one in its block.
+def beside_next(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, int]:
+    """Rows (block, extra, id, body) such that each document meets the next one in its block, and the number of blocks.
 
     Documents go by falling id and are cut into blocks of neighbouring ids. The first document of a
     block is repeated as the last row (``extra``) of the block before it, and the very first one
@@ -102,7 +104,8 @@ def beside_next(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("body"),
                        F.coalesce(F.col(id_column).cast("double"), F.lit(-inf)).alias("place"))
-    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    blocks = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
     steps = [i / blocks for i in range(1, blocks)]
     cuts = rows.where("id is not null").approxQuantile("place", steps, 0.25 / blocks)
     rows = Bucketizer(splits=sorted({-inf, *(cuts or [0.0]), inf}), inputCol="place",
@@ -110,7 +113,7 @@ def beside_next(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     firsts = [(r.block, r.id) for r in
               rows.groupBy("block").agg(F.max("id").alias("id")).orderBy(F.desc("block")).collect()]
     if not firsts:
-        return rows.select("block", F.lit(False).alias("extra"), "id", "body")
+        return rows.select("block", F.lit(False).alias("extra"), "id", "body"), blocks
     before = [firsts[-1][0], *[block for block, _ in firsts[:-1]]]
     also = spark.createDataFrame([(b, i, to) for (b, i), to in zip(firsts, before)],
                                  f"block double, id {dict(rows.dtypes)['id']}, other double")
@@ -122,7 +125,7 @@ def beside_next(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         (F.col("r.block") == F.col("f.block")) & F.col("r.id").eqNullSafe(F.col("f.id")), "left")
     return (near.select("r.block", "r.id", "r.body", "f.other")
             .select(F.explode(F.when(F.col("other").isNull(), one).otherwise(copies)).alias("to"), "id", "body")
-            .select("to.block", "to.extra", "id", "body"))
+            .select("to.block", "to.extra", "id", "body")), blocks
 
 
 def compare_edits(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -154,7 +157,10 @@ def compare_edits(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             yield pd.DataFrame(out, columns=["id", "n_chars", "edited_sha256", "fingerprint",
                                              "edited_fingerprint", "near_edited", "near_next"])
 
-    ordered = (beside_next(docs, id_column, text_column).repartition("block")
+    near, blocks = beside_next(docs, id_column, text_column)
+    # Beyond the usual number of partitions, every block gets one.
+    many = blocks > 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = ((near.repartition(blocks, "block") if many else near.repartition("block"))
                .sortWithinPartitions("block", "extra", F.desc_nulls_last("id"), "body"))
     return ordered.mapInPandas(compare, f"id {id_type}, n_chars long, edited_sha256 string, "
                                "fingerprint string, edited_fingerprint string, near_edited double, "
