@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import functools
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FACT_SCHEMA = T.StructType([
@@ -65,11 +67,35 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# A value of each type that no table holds. It stands in for a column that a file lacks.
+ABSENT = {"bigint": "-9223372036854775807L", "string": "'\uffff absent'", "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-01 00:00:00'"}
+
+
+def _incomplete_file(spark: SparkSession, path: str, schema: T.StructType) -> str | None:
+    """A file of the table that lacks a declared column, if there is one.
+
+    Files are read with a default in place of columns they lack, and searched for these defaults.
+    The statistics in the footers rule out all complete files, so no data of them is read. A
+    column of another type fails the search, with the name of its file.
+    """
+    absent = {f.name: ABSENT[f.dataType.simpleString()] for f in schema.fields}
+    defaults = T.StructType([T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": absent[f.name]}) for f in schema.fields])
+    anywhere = " or ".join(f"{name} = {value}" for name, value in absent.items())
+    found = spark.read.schema(defaults).parquet(path).where(anywhere).agg(F.min("_metadata.file_path"))
+    try:
+        return found.first()[0]
+    except Py4JJavaError as error:
+        reason = error.java_exception.getMessage()
+        if "DATA_TYPE_MISMATCH" not in reason:
+            raise
+        raise SchemaMismatch(reason) from error
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet with a declared schema, failing on a missing column or type change.
 
-    The table is opened once: its stored schema (from the file footers, no data
-    read) is checked against the declaration and the declared columns are selected.
+    The stored schema is checked against the declaration, in every file if there are several
+    (from the footers, no data read), and the declared columns are selected.
     """
     stored_df = spark.read.parquet(path)
     stored_types = {f.name: f.dataType for f in stored_df.schema.fields}
@@ -82,6 +108,8 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
                             f"declared {f.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+    if len(stored_df.inputFiles()) > 1 and (name := _incomplete_file(spark, path, schema)):
+        raise SchemaMismatch(f"{name}: lacks a column of {', '.join(schema.names)}")
     return stored_df.select(*schema.names)
 
 
