@@ -1,3 +1,4 @@
+import datetime as dt
 import hashlib
 
 from walletscope.llm import warc
@@ -28,6 +29,23 @@ def test_archives_round_trip_with_revisits(spark):
     assert whole == {i: (h or "").encode() for i, h in pages.items()}
 
 
+def test_dates_are_utc_and_very_long_or_repeated_pages_stay_whole(spark):
+    pages = [(1, "http://x/", "é" * 3_000_000), (2, None, "b" * 2_000), (2, None, "b" * 2_000)]
+    frame, zone = spark.createDataFrame(pages, "page_id long, url string, html string"), spark.conf.get("spark.sql.session.timeZone")
+    path = fresh_work_path(spark, "test-archives")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        warc.write_archives(frame, path)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    records = warc.read_archives(spark, path).collect()
+    assert sorted(bytes(r.payload) for r in records) == sorted(html.encode() for *_, html in pages)
+    lines = [r.value for r in spark.read.text(path).where("value like 'WARC-Date%'").collect()]
+    now = dt.datetime.now(dt.timezone.utc)
+    assert len(lines) == 3
+    assert all(abs(now - dt.datetime.fromisoformat(line.split(": ")[1].strip())) < dt.timedelta(minutes=30) for line in lines)
+
+
 def test_empty_table_and_odd_pages(spark, data_root):
     path = fresh_work_path(spark, "test-archives")
     pages = spark.read.parquet(str(data_root / "odd" / "pages.parquet"))

@@ -225,18 +225,30 @@ def with_matches(docs: DataFrame, items: DataFrame, column: str, text_column: st
                  item_column: str = "item_id", item_text: str = "text") -> DataFrame:
     """``docs`` with the array ``column`` of the test items that each text contains.
 
-    Items go into indexes of ``INDEX_ITEMS`` each, so what a task holds is bounded for a benchmark
-    of any size. Scores are those of one index, as all take the totals of the whole benchmark. Items without words match nothing; null and empty texts contain nothing.
+    Items without words match nothing; null and empty texts contain nothing. A benchmark of more than ``INDEX_ITEMS``
+    items is searched part by part: only one part is on the driver and in the tasks at a time, and its matches are
+    written before the next. Scores are those of one index, as all parts take the totals of the whole benchmark.
     """
     bare = items.select(F.col(item_column).cast("long").alias("i"), F.col(item_text).alias("t")).where("t is not null")
     parts = -(-bare.count() // INDEX_ITEMS)
-    bare = bare.withColumn("part", F.pmod(F.xxhash64("i", "t"), F.lit(parts)).cast("int"))
-    totals = _totals(bare) if parts > 1 else lambda part: None
-    found = [F.array().cast(MATCHES)]
+    bare = bare.withColumn("part", F.pmod(F.xxhash64("i", "t"), F.lit(max(parts, 1))).cast("int"))
+
+    def items_of(part: int) -> tuple[tuple[int, str], ...]:
+        return tuple(sorted(((r.i, r.t) for r in bare.where(F.col("part") == part).collect()), key=str))
+
+    if parts <= 1:
+        return docs.withColumn(column, matches_column(F.col(text_column), items_of(0)))
+    totals, row = _totals(bare), "row_" + "_".join(docs.columns)
+    rows = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = None
     for part in range(parts):
-        rows = bare.where(F.col("part") == part).collect()
-        found.append(matches_column(F.col(text_column), tuple(sorted(((r.i, r.t) for r in rows), key=str)), totals(part)))
-    return docs.withColumn(column, F.concat(*found))
+        own = rows.select(row, matches_column(F.col(text_column), items_of(part), totals(part)).alias("own"))
+        own = written(own.where(F.size("own") > 0), "benchmark-matches")
+        found = own if found is None else found.unionByName(own)
+    found = found.groupBy(F.col(row).alias("_" + row)).agg(F.array_sort(F.flatten(F.collect_list("own"))).alias("own"))
+    nothing = F.array().cast(MATCHES)
+    return rows.join(found, F.col(row) == F.col("_" + row), "left").select(
+        *docs.columns, F.coalesce("own", nothing).alias(column))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """WARC archives in which repeated payloads are stored once.
 
 Headers (id, digest, length) are shuffled by payload digest to choose the original of each payload;
-only they are grouped, never the payloads. Every other record of the payload becomes a revisit that
-names the original. Spark's text source writes and reads the archives, so they can lie in any store
+payloads are never grouped. They meet the list of revisits in a join, in which Spark moves them only if
+that list is too long to broadcast. Every other record of a payload becomes a revisit that names the original.
+An archive is one gzip stream, to be read from its start. Spark's text source writes and reads the archives, so they can lie in any store
 that Spark reaches and a lost task is simply run again.
 """
 
@@ -62,7 +63,8 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", uri_
     header = F.concat(
         F.lit(VERSION.decode()), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", urn(F.col("id"))),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
+                                        "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.when(F.col("uri").isNull(), "").otherwise(
             line("WARC-Target-URI", F.regexp_replace("uri", r"[\r\n]+", " "))),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
