@@ -33,15 +33,17 @@ def period_trend(df: DataFrame, time: str, grain: str, measures: Mapping[str, Co
 
 
 def component_pivot(df: DataFrame, keys: Sequence, component: str,
-                    values: Mapping[str, str], fill: int = 0) -> DataFrame:
+                    values: Mapping[str, str], fill: int = 0, count: Column | None = None) -> DataFrame:
     """Row counts per listed component side by side, ``fill`` where absent.
 
+    ``count`` says how many rows a row stands for, by default one.
+
     ``values`` maps output column to the exact component value. A key with rows
     only of unlisted components still gets a row of ``fill``.
     """
     c = F.col(component)
     return df.groupBy(*keys).agg(*[
-        F.coalesce(F.sum(F.when(c == v, 1).otherwise(0)), F.lit(fill)).cast("long").alias(name)
+        F.coalesce(F.sum(F.when(c == v, F.lit(1) if count is None else count).otherwise(0)), F.lit(fill)).cast("long").alias(name)
         for name, v in values.items()])
 
 

@@ -56,13 +56,12 @@ def payer_profile_table(tables: WalletTables) -> DataFrame:
         maxs={"last_time": "transaction_time"}, grain=["scenario_id", "category"])
 
 
-def write_customer_table(df: DataFrame, path: str, buckets: int = 64) -> DataFrame:
+def write_customer_table(df: DataFrame, path: str) -> DataFrame:
     """Write a customer-keyed table clustered by customer into ``path`` and read it back.
 
-    Rows are hash-partitioned on customer_id so that later joins and lookups by
-    customer read a predictable slice.
+    Spark chooses the number of files by size, so later lookups by customer read few of them.
     """
-    df.repartition(buckets, "customer_id").write.mode("errorifexists").parquet(path)
+    df.hint("rebalance", "customer_id").write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -246,30 +246,28 @@ def rfm_segment_summary_as_written(tables: WalletTables) -> DataFrame:
 
 
 def _billing_2019(tables: WalletTables) -> DataFrame:
-    """Successful Billing rows of the 2019 table (repeats kept) with their sub-category."""
+    """Successful Billing transactions of the 2019 table (repeats counted) per month and sub-category."""
     def build():
         rows = fact_rows(tables, years=(2019,), distinct=False,
                          scenario=F.col("category") == BILLING)
-        return with_scenario(tables, rows, ["sub_category"])
+        return (with_scenario(tables, rows, ["sub_category"])
+                .groupBy(*period_columns("transaction_time", "month"),
+                         month_key("transaction_time").alias("time_calendar"), "sub_category")
+                .agg(F.count("transaction_id").alias("num_trans")))
     return tables.base("billing_2019", build)
 
 
 @wallet_query
 def billing_monthly_trend(tables: WalletTables) -> DataFrame:
     """Successful Billing transactions of the 2019 table per month of their time."""
-    rows = _billing_2019(tables)
-    return (rows.groupBy(*period_columns("transaction_time", "month"),
-                         month_key("transaction_time").alias("time_calendar"))
-            .agg(F.count("transaction_id").alias("number_trans"))
-            .orderBy("year", "month"))
+    return (_billing_2019(tables).groupBy("year", "month", "time_calendar")
+            .agg(F.sum("num_trans").alias("number_trans")).orderBy("year", "month"))
 
 
 @wallet_query
 def billing_subcategory_trend(tables: WalletTables) -> DataFrame:
     """Successful Billing transactions of the 2019 table per month and sub-category."""
-    rows = _billing_2019(tables)
-    return (rows.groupBy(*period_columns("transaction_time", "month"), "sub_category")
-            .agg(F.count("transaction_id").alias("num_trans"))
+    return (_billing_2019(tables).drop("time_calendar")
             .orderBy("year", "month", F.asc_nulls_first("sub_category")))
 
 
@@ -278,8 +276,8 @@ UTILITY_COLUMNS = {"electricity_trans": "Electricity", "internet_trans": "Intern
 
 
 def _utility_pivot(tables: WalletTables) -> DataFrame:
-    return component_pivot(_billing_2019(tables), period_columns("transaction_time", "month"),
-                           "sub_category", UTILITY_COLUMNS)
+    return component_pivot(_billing_2019(tables), ["year", "month"], "sub_category", UTILITY_COLUMNS,
+                           count=F.col("num_trans"))
 
 
 @wallet_query
@@ -301,18 +299,21 @@ def billing_subcategory_share(tables: WalletTables) -> DataFrame:
             .orderBy("year", "month"))
 
 
-def _utility_rows(tables: WalletTables) -> DataFrame:
-    # Repeats cannot change a distinct customer count, so both years are stacked
-    # without the whole-row de-duplication shuffle.
-    return tables.base("utility_rows", lambda: fact_rows(
-        tables, distinct=False, scenario=F.col("sub_category").isin(UTILITIES)))
+def _utility_days(tables: WalletTables) -> DataFrame:
+    """Customer and date of the utility payments of both years.
+
+    Repeats cannot change a distinct customer count, so they are removed only for storing.
+    """
+    def build():
+        rows = fact_rows(tables, distinct=False, scenario=F.col("sub_category").isin(UTILITIES))
+        return rows.select("customer_id", F.to_date("transaction_time").alias("day"))
+    return tables.base("utility_days", build, compact=DataFrame.distinct)
 
 
 @wallet_query
 def utility_customer_index(tables: WalletTables) -> DataFrame:
     """Monthly distinct utility payers and their change against the first month present."""
-    monthly = (_utility_rows(tables)
-               .groupBy(*period_columns("transaction_time", "month"))
+    monthly = (_utility_days(tables).groupBy(*period_columns("day", "month"))
                .agg(F.count_distinct("customer_id").alias("num_customers")))
     indexed = index_to_base(monthly, "num_customers", ["year", "month"], "starting_point")
     return (indexed.withColumn(
@@ -327,8 +328,7 @@ def utility_weekly_running_total(tables: WalletTables) -> DataFrame:
 
     A customer active in two weeks counts twice in the running sum.
     """
-    weekly = (_utility_rows(tables)
-              .groupBy(*period_columns("transaction_time", "week"))
+    weekly = (_utility_days(tables).groupBy(*period_columns("day", "week"))
               .agg(F.count_distinct("customer_id").alias("num_customers")))
     return running_total(weekly, "num_customers", ["week"], "rolling_users", reset_by=["year"])
 

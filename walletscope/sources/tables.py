@@ -193,12 +193,16 @@ class WalletTables:
             self._bases = {}
         return self
 
-    def base(self, name: str, build) -> DataFrame:
-        """The intermediate table ``name``: built lazily, or shared when bases are reused."""
+    def base(self, name: str, build, compact=None) -> DataFrame:
+        """The intermediate table ``name``: built lazily, or shared when bases are reused.
+
+        ``compact`` makes a table smaller before it is stored, where that is not worth it for one job.
+        """
         if self._bases is None:
             return build()
         if name not in self._bases:
-            self._bases[name] = build().checkpoint(eager=True)
+            built = build() if compact is None else compact(build())
+            self._bases[name] = built.checkpoint(eager=True)
         return self._bases[name]
 
 
