@@ -1,3 +1,3 @@
 """walletscope: transaction analytics for a digital-wallet star schema on Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
