@@ -1,5 +1,9 @@
 """Prepare a training corpus: filter, de-duplicate, decontaminate, pseudonymise and tokenise documents.
 
+A null text is treated as an empty one. Rows without an id are judged by their text like others, except that
+de-duplication keeps them all, as they can't be told apart. Of repeated rows, de-duplication keeps one.
+Empty tables give empty results.
+
 Each stage takes all documents that the stage before it kept. ``run`` writes the result of every
 stage to the shared working folder and reads it back, so a lost executor never repeats a stage.
 """
@@ -17,28 +21,28 @@ from walletscope.llm.simhash import keep_one_of_each
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that score below the quality threshold."""
+    """Drop documents that score below the quality threshold; labels without id or value teach nothing."""
     return keep_good(docs, read_table(spark, tables_dir, "labels"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep one document of each near-duplicate group, that with the smallest id, and all rows without an id."""
     return keep_one_of_each(docs)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item; null and empty texts contain none."""
     return drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def pseudonymized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms of the same format."""
+    """Replace personal data by pseudonyms of the same format, under the session's key or a random one."""
     return pseudonymize(docs, session_key(spark),
                         length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the token ids of each text."""
+    """Add the token ids of each text; null and empty texts have none."""
     return tokenize(docs, read_model())
 
 
