@@ -45,5 +45,17 @@ def test_passages_of_very_long_texts_are_found_at_every_place(spark):
     assert got == {1: (2, "".join(parts)), 2: (1, "AZ")}
 
 
+def test_planted_passages_go_and_shorter_ones_stay(spark, sf_dir):
+    rng = random.Random(9)
+    word = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    long, short = [word(rng.randint(400, 900)) for _ in range(10)], [word(rng.randint(350, 397)) for _ in range(10)]
+    # Made up: each passage stands in three texts of its own, between characters that differ.
+    planted = [(-1 - i, f"{word(500)}{i % 3}{p}{i % 3}{word(500)}") for i, p in enumerate([p for p in long + short for _ in range(3)])]
+    found = R.remove_repeats(docs.unionByName(spark.createDataFrame(planted, docs.schema)))
+    gone = {r.id: r.n_bytes - len(r.rest) for r in found.where("id < 0").collect()}
+    assert [gone[i] for i, _ in planted] == [len(p) for p in long for _ in range(3)] + [0] * 30
+
+
 def test_every_two_strings_share_a_sample():
     assert {(a - b) % R.PERIOD for a in R.COVER for b in R.COVER} == set(range(R.PERIOD))
