@@ -24,19 +24,19 @@ def percent_ranks(values, descending):
     return [bisect_left(keys, key(v)) / max(1, len(keys) - 1) for v in values]
 
 
-def expected_scores(folder, by_text=False):
+def expected_scores(folder, by_text=False, as_of=LAST_DAY, before=dt.date(9999, 1, 1)):
     rows = duckdb.connect().execute(f"""
         SELECT customer_id, transaction_time, charged_amount FROM (SELECT * FROM '{folder}/fact_transaction_2019.parquet'
                                   UNION SELECT * FROM '{folder}/fact_transaction_2020.parquet') f
         JOIN '{folder}/dim_scenario.parquet' s USING (scenario_id)
-        WHERE status_id = 1 AND sub_category = 'Telco Card'""").fetchall()
+        WHERE status_id = 1 AND sub_category = 'Telco Card' AND transaction_time < '{before}'""").fetchall()
     days, spent = defaultdict(set), defaultdict(list)
     for customer, time, amount in rows:
         days[customer].add(time.date())
         spent[customer] += [] if amount is None else [amount]
     who = list(days)
     last = lambda c: max(days[c], key=(lambda d: d.strftime("%m/%d/%Y")) if by_text else None)
-    metrics = [[(LAST_DAY - last(c)).days for c in who], [len(days[c]) for c in who],
+    metrics = [[(as_of - last(c)).days for c in who], [len(days[c]) for c in who],
                [sum(spent[c]) if spent[c] else None for c in who]]
     ranks = [percent_ranks(m, descending) for m, descending in zip(metrics, (False, True, True))]
     out = {}
@@ -63,6 +63,16 @@ def test_scores_and_summaries(spark, data_root, folder):
         assert {k: v for k, v in found.items() if v} == sizes
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_moves_between_segments(spark, data_root, folder):
+    tables = str(data_root / folder)
+    before = expected_scores(tables, as_of=dt.date(2019, 12, 31), before=dt.date(2020, 1, 1))
+    after = expected_scores(tables)
+    moves = Counter((before[c][-1] if c in before else "absent", after[c][-1]) for c in after if c is not None)
+    found = customers.rfm_segment_migration(spark, tables).collect()
+    assert {(r.segment_2019, r.segment_2020): r.num_customers for r in found} == moves
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_ranks_with_ties_and_nulls(spark, descending):
     values = [5, 5, None, 1, 9, 9, 9, None, -3, 700, 2] * 3
