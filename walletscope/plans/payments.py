@@ -90,10 +90,11 @@ def product_similarity(habits: DataFrame) -> DataFrame:
     pairs = one.select("num_customers", "product", F.explode("products").alias("other")).groupBy("product", "other").agg(
         F.sum("num_customers").alias("both"))
     users = pairs.where("product = other")
-    return (pairs.where("product != other")
-            .join(F.broadcast(users.select("product", F.col("both").alias("users"))), "product")
-            .join(F.broadcast(users.select(F.col("product").alias("other"), F.col("both").alias("other_users"))), "other")
-            .select("product", "other", (F.col("both") / F.sqrt(F.col("users").cast("double") * F.col("other_users"))).alias("similarity")))
+    similarity = F.col("both") / F.sqrt(F.col("users").cast("double") * F.col("other_users"))
+    one_side = checked_broadcast(users.select("product", F.col("both").alias("users")))
+    other_side = checked_broadcast(users.select(F.col("product").alias("other"), F.col("both").alias("other_users")))
+    return (pairs.where("product != other").join(one_side, "product").join(other_side, "other")
+            .select("product", "other", similarity.alias("similarity")))
 
 
 @wallet_query

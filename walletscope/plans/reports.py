@@ -215,7 +215,8 @@ RFM_ORDERINGS = [("recency", False, "r_rank", "r_tier"),
 def score_rfm(metrics: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Percent ranks, tiers, three-digit score and named segment per customer.
 
-    Customers are ranked among all, or ``within`` groups. The customer table is checkpointed first: ranking reads it more than once.
+    Customers are ranked among all, or ``within`` groups. The customer table is checkpointed
+    first: ranking reads it more than once.
     """
     metrics = metrics.checkpoint()
     tiered = percentile_tiers(metrics, RFM_ORDERINGS, within=within)
