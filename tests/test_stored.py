@@ -6,7 +6,8 @@ import pytest
 
 from helpers import duckdb_frame
 from walletscope.plans.catalog import JOBS
-from walletscope.plans.stored import active_customers, daily_active_customers
+from walletscope.plans.stored import (
+    DIMENSIONS, active_customers, daily_active_customers, drilldown_levels, with_first_cells)
 from walletscope.sources.tables import load_wallet_tables
 
 COUNT = """SELECT count(DISTINCT customer_id) AS n
@@ -34,3 +35,25 @@ def test_periods_of_any_days(spark, sf_dir):
     for row in found:
         exact = duckdb_frame(COUNT.format(row.first_day, row.last_day), sf_dir)["n"][0]
         assert abs(row.approx_customers - exact) <= 0.02 * exact
+
+
+def test_marked_cells_count_each_customer_once_at_every_level(spark):
+    may, june = dt.date(2019, 5, 1), dt.date(2019, 6, 1)
+    rows = [(may, "Payment", "Billing", "ios", "card", 1), (june, "Payment", "Billing", "ios", "card", 1),
+            (may, "Payment", "Game", None, "card", 1), (may, "Payment", None, None, "card", 1),
+            (may, None, None, "ios", None, 2), (june, "Payment", "Billing", "ios", "card", 2),
+            (may, "Payment", "Billing", "web", "bank", None)]
+    levels = drilldown_levels()
+    cells = spark.createDataFrame(rows, "month date, transaction_type string, category string, "
+                                        "payment_platform string, payment_method string, customer_id long")
+    marked = with_first_cells(cells, levels).collect()
+    assert len(marked) == len(rows)
+    for i, level in enumerate(levels):
+        at = [DIMENSIONS.index(name) for name in level]
+        got, want = {}, {}
+        for r in marked:
+            key = tuple(r[name] for name in level)
+            got[key] = got.get(key, 0) + r[f"_first{i}"]
+        for row in rows:
+            want.setdefault(tuple(row[k] for k in at), set()).update({row[5]} - {None})
+        assert got == {key: len(customers) for key, customers in want.items()}, level

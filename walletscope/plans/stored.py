@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletscope.functions.calendar import month_start
@@ -73,12 +74,44 @@ def drilldown_levels() -> list[list[str]]:
     return levels
 
 
+def level_orders(levels: list[list[str]]) -> list[tuple[tuple[str, ...], list[int]]]:
+    """Orders of the dimensions such that each level is the start of one, with the numbers of its levels."""
+    found, left = [], {frozenset(level): i for i, level in enumerate(levels)}
+    while left:
+        def starts(order: tuple[str, ...]) -> list[frozenset]:
+            return [s for n in range(len(order) + 1) if (s := frozenset(order[:n])) in left]
+        best = max(permutations(DIMENSIONS), key=lambda order: len(starts(order)))
+        found.append((best, [left.pop(s) for s in starts(best)]))
+    return found
+
+
+def with_first_cells(cells: DataFrame, levels: list[list[str]]) -> DataFrame:
+    """``cells`` (one row per customer and finest combination) with a column ``_first<i>`` for each level.
+
+    It is 1 in one cell of each customer and combination of that level, else 0, so its sum over any
+    cells of a combination counts customers. In the order of a level's dimensions these cells are
+    those that differ from the one before, so levels that start one order share a sort.
+    """
+    known = F.col("customer_id").isNotNull()
+    cells = cells.repartition("customer_id")
+    for order, numbers in level_orders(levels):
+        before = F.lag(F.struct(*order)).over(Window.partitionBy("customer_id").orderBy(*order))
+        cells = cells.withColumn("_before", before)
+        same = {i: F.col("_before").isNotNull() for i in numbers}
+        for i in numbers:
+            for name in levels[i]:
+                same[i] = same[i] & F.col(name).eqNullSafe(F.col(f"_before.{name}"))
+        cells = cells.withColumns({f"_first{i}": (known & ~same[i]).cast("int") for i in numbers}).drop("_before")
+    return cells
+
+
 @wallet_query
 def drilldown_totals(tables: WalletTables, output_dir: str | None = None) -> DataFrame:
     """Successful transactions, customers and amount at every level of month, scenario, device and funding.
 
-    Transactions are first summed up for each customer and finest combination, so that the levels
-    are built from far fewer rows. The totals are written to a stored table and read back.
+    Transactions are first summed up for each customer and finest combination. Marks on these cells
+    let customers be added up like amounts, so all levels are built from the totals of the finest one.
+    The totals are written to a stored table and read back.
     """
     rows = fact_rows(tables)
     for dim, key, labels in [("dim_scenario", "scenario_id", DIMENSIONS[1:3]), ("dim_platform", "platform_id", DIMENSIONS[3:4]),
@@ -86,11 +119,15 @@ def drilldown_totals(tables: WalletTables, output_dir: str | None = None) -> Dat
         rows = rows.join(tables.small(dim).select(key, *labels), key, "left")
     cells = rows.withColumn("month", month_start("transaction_time")).groupBy(*DIMENSIONS, "customer_id").agg(
         F.count(F.lit(1)).alias("trans"), F.sum(F.coalesce("charged_amount", F.lit(0))).alias("amount"))
-    levels = [[F.col(name) for name in level] for level in drilldown_levels()]
-    totals = cells.groupingSets(levels, *DIMENSIONS).agg(
+    levels = drilldown_levels()
+    sums = ["trans", "amount", *(f"_first{i}" for i in range(len(levels)))]
+    finest = with_first_cells(cells, levels).groupBy(*DIMENSIONS).agg(*[F.sum(c).alias(c) for c in sums])
+    totals = finest.groupingSets([[F.col(name) for name in level] for level in levels], *DIMENSIONS).agg(
         F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS)).alias("grouped_by"),
-        F.sum("trans").alias("num_trans"), F.count_distinct("customer_id").alias("num_customers"),
-        F.sum("amount").alias("total_amount"))
+        *[F.sum(c).alias(c) for c in sums])
+    customers = F.coalesce(*[F.when(F.col("grouped_by") == ",".join(level), F.col(f"_first{i}"))
+                             for i, level in enumerate(levels)])
+    totals = totals.withColumns({"num_trans": F.col("trans"), "num_customers": customers, "total_amount": F.col("amount")})
     totals = totals.select("grouped_by", *DIMENSIONS, "num_trans", "num_customers", "total_amount")
     return _stored(tables, totals, "drilldown_totals", output_dir)
 
