@@ -29,7 +29,7 @@ def failed_payment_recovery(tables: WalletTables) -> DataFrame:
     within 24 hours. Restated transactions count with their later status.
     """
     rows = merged_rows(tables, scenario=is_payment(), where=F.col("customer_id").isNotNull())
-    judged = next_match_within(rows.where(~is_success()), rows.where(is_success()), ["customer_id", "scenario_id"],
+    judged = next_match_within(rows.where(F.col("status_id").isNotNull()), is_success(), ["customer_id", "scenario_id"],
                                "transaction_time", RECOVERY_MICROS, "_recovered")
     lost = F.when(~F.col("_recovered"), F.coalesce("charged_amount", F.lit(0))).otherwise(0)
     reasons = judged.groupBy("status_id").agg(

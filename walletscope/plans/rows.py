@@ -87,7 +87,10 @@ def merged_rows(tables: WalletTables, scenario: Column | None = None, where: Col
     are compared; only the ids of the whole 2020 table decide which 2019 rows are replaced.
     """
     def kept(year: int) -> DataFrame:
-        return fact_rows(tables, years=(year,), success=None, scenario=scenario, where=where)
+        rows = fact_rows(tables, years=(year,), distinct=False, success=None, scenario=scenario, where=where)
+        # Dealt out by id once, for the comparison of whole rows and for the join. Few rows repeat, so
+        # comparing them before that would only fill memory.
+        return rows.repartition("transaction_id").distinct()
 
     loaded = tables.fact_2020.select("transaction_id").distinct()
     return kept(2019).join(loaded, "transaction_id", "left_anti").select(*FACT_COLUMNS).unionByName(
