@@ -17,8 +17,9 @@ from walletscope.session import fresh_work_path
 from walletscope.sources.outputs import input_fingerprint
 from walletscope.sources.tables import WalletTables, wallet_query
 
-#: Bytes of input behind one bucket, and rows from which a customer is dealt out by day.
-BUCKET_BYTES, MANY_ROWS = 128 << 20, 1_000_000
+#: Bytes of input behind one bucket, and rows from which a customer is dealt out by day. Input takes some 16 bytes
+#: for a row and the moments of a row some 300, so a bucket of this size is sorted in memory.
+BUCKET_BYTES, MANY_ROWS = 16 << 20, 1_000_000
 HOUR = 3_600_000_000
 DAY = 24 * HOUR
 
