@@ -45,3 +45,12 @@ def test_months_as_ranges(spark):
     months = [dt.date(2019, 12, 1), dt.date(2019, 2, 1), dt.date(2020, 1, 1)]
     rows = spark.createDataFrame([(d,) for d in days], "t timestamp_ntz").where(in_months("t", months)).collect()
     assert [r.t for r in rows] == [d for d in days if d.date().replace(day=1) in months]
+
+
+def test_a_load_is_compared_in_one_shuffle_of_the_rows(spark, sf_dir, capsys):
+    from walletscope.plans.refresh import compared_figures
+
+    tables = load_wallet_tables(spark, sf_dir)
+    compared_figures(tables, tables.fact_2019, tables.fact_2020).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("hashpartitioning(transaction_id") == 1 and "Join LeftAnti" not in plan

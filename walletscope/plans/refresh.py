@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletscope.functions.calendar import in_months, month_start
-from walletscope.plans.quality import upsert_by_key
+from walletscope.functions.calendar import month_start
 from walletscope.plans.rows import is_success, with_scenario
 from walletscope.session import work_path
 from walletscope.sources.outputs import input_fingerprint
@@ -34,19 +33,27 @@ def monthly_figures(tables: WalletTables, rows: DataFrame) -> DataFrame:
         F.coalesce(F.sum("charged_amount"), F.lit(0)).alias("total_amount"))
 
 
-def changed_months(before: DataFrame, load: DataFrame) -> list[dt.date]:
-    """Months in which ``load`` adds, removes or restates successful rows of ``before``.
+def compared_figures(tables: WalletTables, before: DataFrame, load: DataFrame) -> DataFrame:
+    """Figures after ``load`` per month, transaction type and category, and whether it ``changed`` the group.
 
-    Rows are distinct within both. A row on both sides cancels out, so what remains is what
-    the load changes. The months are few, whatever the number of rows.
+    A group changes if the load adds, removes or restates one of its successful rows. Repeated rows
+    count once on both sides. All rows are dealt out by transaction id once: that brings together equal
+    rows as well as a transaction and those that replace it.
     """
-    replaced = before.join(load.select("transaction_id").distinct(), "transaction_id", "left_semi")
-    sides = (replaced.select(*FACT_COLUMNS, F.lit(-1).alias("_side"))
-             .unionByName(load.select(*FACT_COLUMNS, F.lit(1).alias("_side"))))
-    changed = (sides.where(is_success()).groupBy(*FACT_COLUMNS).agg(F.sum("_side").alias("_side"))
-               .where("_side != 0"))
-    return sorted(r.month for r in
-                  changed.select(month_start("transaction_time").alias("month")).distinct().collect())
+    sides = before.select(*FACT_COLUMNS, F.lit(0).alias("_load")).unionByName(
+        load.select(*FACT_COLUMNS, F.lit(1).alias("_load")))
+    rows = sides.repartition("transaction_id").groupBy(*FACT_COLUMNS).agg(
+        F.max(1 - F.col("_load")).alias("_old"), F.max("_load").alias("_new"))
+    replaced = F.col("transaction_id").isNotNull() & (F.max("_new").over(Window.partitionBy("transaction_id")) == 1)
+    rows = rows.withColumn("_removed", F.when(replaced, F.col("_old")).otherwise(0))
+    times = F.col("_old") - F.col("_removed") + F.col("_new")
+    rows = rows.where(is_success()).withColumn("_times", times)
+    return with_scenario(tables, rows, ["transaction_type", "category"]).groupBy(
+        month_start("transaction_time").alias("month"), *GROUP[1:]).agg(
+        F.sum("_times").alias("num_trans"),
+        F.count_distinct(F.when(F.col("_times") > 0, F.col("customer_id"))).alias("num_customers"),
+        F.coalesce(F.sum(F.col("charged_amount") * F.col("_times")), F.lit(0)).alias("total_amount"),
+        F.max(F.col("_removed") != F.col("_new")).alias("changed"))
 
 
 class MonthlyFigures:
@@ -68,17 +75,17 @@ class MonthlyFigures:
     def apply(self, before: DataFrame, load: DataFrame, number: int) -> list[dt.date]:
         """Bring the figures up to date for load ``number``; returns the months written.
 
-        ``before`` holds the distinct transactions before the load. The figures a changed month
+        ``before`` holds the transactions before the load. The figures a changed month
         had until now become its reported ones.
         """
         if self.log.has_batch(number):
             return []
-        load = load.select(*FACT_COLUMNS).distinct()
-        months = changed_months(before, load)
+        # One row for each month and pair of labels, whatever the number of transactions.
+        figures = compared_figures(self.tables, before, load).checkpoint()
+        months = sorted(r.month for r in figures.where("changed and month is not null").select("month").distinct().collect())
         if not months:
             return []
-        merged = upsert_by_key(before, load, "transaction_id").where(in_months("transaction_time", months))
-        new = monthly_figures(self.tables, merged)
+        new = figures.where(F.col("month").isin(months))
         old = self.table().where(F.col("month").isin(months))
         zero = F.lit(0).cast("long")
         sides = new.select(*GROUP, *FIGURES, *(zero.alias(c) for c in REPORTED)).unionByName(old.select(
@@ -103,9 +110,8 @@ def monthly_figures_refresh(tables: WalletTables, output_dir: str | None = None)
     root = output_dir or work_path(tables.spark, "monthly_figures", input_fingerprint(
         tables.fact_2019, input_fingerprint(tables.fact_2020), input_fingerprint(tables.scenario)))
     figures = MonthlyFigures(tables, root)
-    before = tables.fact_2019.select(*FACT_COLUMNS).distinct()
-    figures.start(before)
-    figures.apply(before, tables.fact_2020, 1)
+    figures.start(tables.fact_2019.select(*FACT_COLUMNS).repartition("transaction_id").distinct())
+    figures.apply(tables.fact_2019, tables.fact_2020, 1)
     return figures.table()
 
 
