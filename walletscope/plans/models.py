@@ -80,14 +80,32 @@ def rfm_kmeans_clusters(tables: WalletTables) -> DataFrame:
                          nearest_center(RFM_FEATURES, renumbered).alias("cluster"))
 
 
-def _daily(rows: DataFrame) -> DataFrame:
-    """Rows and amount per customer, day and category.
+# A year's days as bits of so many numbers.
+DAY_MARKS = 6
 
-    Distinct days and categories are counted over these few rows: each distinct count repeats its
-    input once before the shuffle.
+
+def _habits(rows: DataFrame) -> DataFrame:
+    """Per customer, category and year: rows, amount, first and last day, and marks of the months and days with rows.
+
+    Marks are combined bit by bit, so distinct months and days are counted without shuffling one row for each.
     """
-    return rows.groupBy("customer_id", F.to_date("transaction_time").alias("day"), "category").agg(
-        F.count(F.lit(1)).alias("num_rows"), F.sum("charged_amount").alias("amount"))
+    day, in_year = F.to_date("transaction_time"), F.dayofyear("transaction_time") - 1
+
+    def mark(bit: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+
+    days = [F.bit_or(F.when(F.floor(in_year / 64) == i, mark(in_year % 64))).alias(f"days_{i}") for i in range(DAY_MARKS)]
+    return rows.groupBy("customer_id", "category", F.year("transaction_time").alias("year")).agg(
+        F.count(F.lit(1)).alias("num_rows"), F.sum("charged_amount").alias("amount"), F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"), F.bit_or(mark(F.month("transaction_time"))).alias("months"), *days)
+
+
+def _num_marked(columns: list[str], condition: Column) -> Column:
+    """Aggregate: the different marks in ``columns`` of the rows with ``condition``."""
+    return sum((F.coalesce(F.bit_count(F.bit_or(F.when(condition, F.col(c)))), F.lit(0)) for c in columns), F.lit(0)).cast("long")
+
+
+DAYS = [f"days_{i}" for i in range(DAY_MARKS)]
 
 
 def _days_to(end: dt.date, column: Column) -> Column:
@@ -105,10 +123,9 @@ def churn_features(tables: WalletTables) -> DataFrame:
     """Per 2019 customer: label (no successful row dated 2020) and 2019 behaviour."""
     rows = fact_rows(tables, time_years=(CHURN_TRAIN_YEAR, CHURN_LABEL_YEAR)).where(
         F.col("customer_id").isNotNull())
-    rows = _daily(with_scenario(tables, rows, ["category"]))
-    day = F.col("day")
-    in_2019 = F.year(day) == CHURN_TRAIN_YEAR
-    in_2020 = F.year(day) == CHURN_LABEL_YEAR
+    rows = _habits(with_scenario(tables, rows, ["category"]))
+    in_2019 = F.col("year") == CHURN_TRAIN_YEAR
+    in_2020 = F.col("year") == CHURN_LABEL_YEAR
     year_end = dt.date(CHURN_TRAIN_YEAR, 12, 31)
 
     def when_2019(c):
@@ -117,12 +134,12 @@ def churn_features(tables: WalletTables) -> DataFrame:
     per_customer = rows.groupBy("customer_id").agg(
         F.max(in_2019.cast("int")).alias("_seen_2019"),
         F.max(in_2020.cast("int")).alias("_seen_2020"),
-        F.max(when_2019(day)).alias("_last"),
-        F.min(when_2019(day)).alias("_first"),
-        F.count_distinct(when_2019(day)).alias("active_days"),
+        F.max(when_2019(F.col("last_day"))).alias("_last"),
+        F.min(when_2019(F.col("first_day"))).alias("_first"),
+        _num_marked(DAYS, in_2019).alias("active_days"),
         F.sum(when_2019(F.col("num_rows"))).alias("num_rows"),
         F.coalesce(F.sum(when_2019(F.col("amount"))), F.lit(0)).alias("total_amount"),
-        F.count_distinct(when_2019(F.col("category"))).alias("num_categories"))
+        F.count(when_2019(F.col("category"))).alias("num_categories"))
     return (per_customer.where(F.col("_seen_2019") == 1)
             .select("customer_id",
                     (F.coalesce(F.col("_seen_2020"), F.lit(0)) == 0).cast("int").alias("label"),
@@ -197,21 +214,20 @@ CLV_COLUMNS = ["customer_id", *CLV_FEATURES, "predicted_spend_next_year"]
 
 
 def _year_features(year: int, prefix: str) -> list[Column]:
-    """Aggregates of one calendar year's daily payments, as of the year's last day."""
-    day = F.col("day")
-    inside = F.year(day) == year
+    """Aggregates of what customers paid for in one calendar year, as of the year's last day."""
+    inside = F.col("year") == year
 
     def when_in(c):
         return F.when(inside, c)
 
     end = dt.date(year, 12, 31)
     return [
-        _days_to(end, F.max(when_in(day))).alias(f"{prefix}recency_days"),
-        F.count_distinct(when_in(day)).alias(f"{prefix}active_days"),
+        _days_to(end, F.max(when_in(F.col("last_day")))).alias(f"{prefix}recency_days"),
+        _num_marked(DAYS, inside).alias(f"{prefix}active_days"),
         F.coalesce(F.sum(when_in(F.col("num_rows"))), F.lit(0)).alias(f"{prefix}num_payments"),
         F.coalesce(F.sum(when_in(F.col("amount"))), F.lit(0)).alias(f"{prefix}spend"),
-        F.count_distinct(when_in(F.col("category"))).alias(f"{prefix}num_categories"),
-        F.count_distinct(when_in(F.trunc(day, "month"))).alias(f"{prefix}active_months"),
+        F.count(when_in(F.col("category"))).alias(f"{prefix}num_categories"),
+        _num_marked(["months"], inside).alias(f"{prefix}active_months"),
     ]
 
 
@@ -258,8 +274,8 @@ def customer_lifetime_value(tables: WalletTables) -> DataFrame:
     """
     rows = fact_rows(tables, scenario=F.col("transaction_type") == PAYMENT,
                      time_years=(2019, 2020)).where(F.col("customer_id").isNotNull())
-    per_customer = _daily(with_scenario(tables, rows, ["category"])).groupBy("customer_id").agg(
-        F.max("day").alias("_last"), *_year_features(2019, "y19_"), *_year_features(2020, "y20_"))
+    per_customer = _habits(with_scenario(tables, rows, ["category"])).groupBy("customer_id").agg(
+        F.max("last_day").alias("_last"), *_year_features(2019, "y19_"), *_year_features(2020, "y20_"))
     # Scoring recency counts from the last payment of either year.
     per_customer = per_customer.withColumn(
         "y20_recency_days", _days_to(dt.date(2020, 12, 31), F.col("_last")))
